@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "BIGINT": T.LongType(), "INT": T.IntegerType(), "SMALLINT": T.ShortType(),
+    "DOUBLE": T.DoubleType(), "FLOAT": T.FloatType(), "BOOLEAN": T.BooleanType(),
+    "STRING": T.StringType(), "DATE": T.DateType(), "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A flat schema from ``"name TYPE, name TYPE"``; every field nullable."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 INPUT_SCHEMAS: dict[str, T.StructType] = {
