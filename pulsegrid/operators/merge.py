@@ -55,56 +55,101 @@ def merge_minutes_reference(calories: DataFrame, intensities: DataFrame, mets: D
     return out.select(*MINUTE_COLUMNS)
 
 
-def merge_minutes_corrected(calories: DataFrame, intensities: DataFrame, mets: DataFrame,
-                            steps: DataFrame, sleep: DataFrame,
-                            heart_rate: DataFrame | None) -> DataFrame:
-    """The minute merge as intended: one row per (id, minute) seen in any feed.
+SLEEP_PICK = "struct<ts:timestamp_ntz,missing:boolean,value:smallint>"
 
-    Minutes are on a 24-hour clock.  A minute feed holding several values in
-    one minute gives its smallest non-NULL value; sleep gives the reading with
-    the earliest time (ties to the smallest value, NULL last); heart rate is
-    the exact mean of all non-NULL readings of the minute.
+_EMPTY_FEED_VALUES = {
+    "calories": "double", "intensity": "smallint", "mets": "smallint",
+    "num_of_steps": "smallint", "_sleep": SLEEP_PICK, "_hr": "int",
+}
 
-    Instead of five full outer joins, every feed is projected to the same wide
-    row and the union is grouped once on (id, minute): a single shuffle, with
-    partial aggregation before it.  ``heart_rate`` may be None to merge the
-    minute feeds without it (its column is then NULL).
-    """
-    empty = {
-        "calories": F.lit(None).cast("double"),
-        "intensity": F.lit(None).cast("smallint"),
-        "mets": F.lit(None).cast("smallint"),
-        "num_of_steps": F.lit(None).cast("smallint"),
-        "_sleep": F.lit(None).cast("struct<ts:timestamp_ntz,missing:boolean,value:smallint>"),
-        "_hr": F.lit(None).cast("int"),
-    }
 
+def minute_feed_rows(calories: DataFrame | None = None, intensities: DataFrame | None = None,
+                     mets: DataFrame | None = None, steps: DataFrame | None = None,
+                     sleep: DataFrame | None = None,
+                     heart_rate: DataFrame | None = None) -> DataFrame:
+    """The given feeds projected to one wide row per reading, keyed by
+    (id, clock minute), with NULL in the columns of the other feeds.  Rows
+    without an id are dropped."""
     def part(df: DataFrame, time_col: str, values: dict) -> DataFrame:
-        cols = {**empty, **values}
+        cols = {name: F.lit(None).cast(t) for name, t in _EMPTY_FEED_VALUES.items()}
+        cols.update(values)
         return (df.where(F.col("id").isNotNull())
                 .select("id", minute_key(time_col).alias("ts"),
                         *[c.alias(name) for name, c in cols.items()]))
 
-    parts = [
-        part(calories, "activity_minute", {"calories": F.col("calories")}),
-        part(intensities, "activity_minute", {"intensity": F.col("intensity")}),
-        part(mets, "activity_minute", {"mets": F.col("mets")}),
-        part(steps, "activity_minute", {"num_of_steps": F.col("steps")}),
-        part(sleep, "ts", {"_sleep": F.struct(F.col("ts").alias("ts"),
-                                              F.col("value").isNull().alias("missing"),
-                                              F.col("value").alias("value"))}),
-    ]
+    parts = []
+    if calories is not None:
+        parts.append(part(calories, "activity_minute", {"calories": F.col("calories")}))
+    if intensities is not None:
+        parts.append(part(intensities, "activity_minute", {"intensity": F.col("intensity")}))
+    if mets is not None:
+        parts.append(part(mets, "activity_minute", {"mets": F.col("mets")}))
+    if steps is not None:
+        parts.append(part(steps, "activity_minute", {"num_of_steps": F.col("steps")}))
+    if sleep is not None:
+        parts.append(part(sleep, "ts", {"_sleep": F.struct(
+            F.col("ts").alias("ts"), F.col("value").isNull().alias("missing"),
+            F.col("value").alias("value"))}))
     if heart_rate is not None:
         parts.append(part(heart_rate, "ts", {"_hr": F.col("value")}))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return (union.groupBy("id", "ts")
+    return union
+
+
+def minute_state(rows: DataFrame) -> DataFrame:
+    """Group feed rows on (id, minute) into mergeable per-minute state: the
+    smallest value of each minute feed, the earliest sleep reading (ties to
+    the smallest value, NULL last), and the heart-rate sum and count."""
+    return (rows.groupBy("id", "ts")
             .agg(F.min("calories").alias("calories"),
                  F.min("intensity").alias("intensity"),
                  F.min("mets").alias("mets"),
-                 F.min("_sleep").alias("_sleep"),
                  F.min("num_of_steps").alias("num_of_steps"),
-                 F.avg("_hr").alias("heart_rate"))
-            .select("id", "ts", "calories", "intensity", "mets",
-                    F.col("_sleep.value").alias("sleep_score"), "num_of_steps", "heart_rate"))
+                 F.min("_sleep").alias("_sleep"),
+                 F.sum("_hr").alias("_hr_sum"),
+                 F.count("_hr").alias("_hr_n")))
+
+
+def combine_minute_state(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Merge two per-minute states with the same columns, key by key."""
+    x, y = a.alias("a"), b.alias("b")
+    joined = x.join(y, (F.col("a.id") == F.col("b.id")) & (F.col("a.ts") == F.col("b.ts")),
+                    "full")
+    least = {c: F.least(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c)
+             for c in ["calories", "intensity", "mets", "num_of_steps", "_sleep"]}
+    return joined.select(
+        F.coalesce("a.id", "b.id").alias("id"), F.coalesce("a.ts", "b.ts").alias("ts"),
+        *least.values(),
+        (F.coalesce(F.col("a._hr_sum"), F.lit(0)) + F.coalesce(F.col("b._hr_sum"), F.lit(0)))
+        .alias("_hr_sum"),
+        (F.coalesce(F.col("a._hr_n"), F.lit(0)) + F.coalesce(F.col("b._hr_n"), F.lit(0)))
+        .alias("_hr_n"))
+
+
+def finish_minutes(state: DataFrame) -> DataFrame:
+    """The merged minute columns from per-minute state."""
+    return state.select(
+        "id", "ts", "calories", "intensity", "mets",
+        F.col("_sleep.value").alias("sleep_score"), "num_of_steps",
+        F.when(F.col("_hr_n") > 0, F.col("_hr_sum") / F.col("_hr_n")).alias("heart_rate"))
+
+
+def merge_minutes_corrected(calories: DataFrame, intensities: DataFrame, mets: DataFrame,
+                            steps: DataFrame, sleep: DataFrame,
+                            heart_rate: DataFrame) -> DataFrame:
+    """The minute merge as intended: one row per (id, minute) seen in any feed.
+
+    Minutes are on a 24-hour clock.  A minute feed holding several values in
+    one minute gives its smallest non-NULL value; sleep gives the reading with
+    the earliest time (ties to the smallest value, NULL last); heart rate is
+    the exact mean of all non-NULL readings of the minute.
+
+    Instead of five full outer joins, every feed is projected to the same wide
+    row and the union is grouped once on (id, minute): a single shuffle, with
+    partial aggregation before it.  The same plan also runs as a streaming
+    aggregation.
+    """
+    rows = minute_feed_rows(calories, intensities, mets, steps, sleep, heart_rate)
+    return finish_minutes(minute_state(rows))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -74,3 +75,91 @@ def write_table_atomic(df: DataFrame, path: str,
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
         raise RuntimeError(f"could not move {staging} to {path}")
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created earlier in the same call."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+def replace_partitions(df: DataFrame, table_path: str, partition_col: str,
+                       staging_root: str) -> None:
+    """Overwrite the partitions of ``table_path`` present in ``df``; other
+    partitions stay as stored.
+
+    ``df`` is first written to a staging folder, because it is usually
+    derived from the partitions it replaces and Spark cannot overwrite a path
+    it is reading.  The dynamic overwrite then swaps in only the touched
+    partitions.
+    """
+    spark = df.sparkSession
+    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    (spark.read.schema(df.schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
+    _remove_own(spark, staging)
+
+
+def upsert_partitions(updates: DataFrame, table_path: str, keys: list[str],
+                      partition_col: str, staging_root: str) -> None:
+    """Insert or replace the rows of ``updates`` in a partitioned table, by key.
+
+    Rows of ``updates`` replace stored rows with equal keys (NULL equal to
+    NULL) and are inserted otherwise.  Only partitions holding an updated key
+    are rewritten; each is rebuilt from its stored rows minus the replaced
+    ones plus the new rows.  Keys must determine the partition.  The update
+    is idempotent: applying the same rows twice gives the same table, so a
+    replayed stream batch does no harm.
+    """
+    spark = updates.sparkSession
+    updates = updates.persist()
+    try:
+        # The distinct partition values of one batch: a short list of days or
+        # buckets, bounded by the calendar or the bucket count.
+        parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if not parts:
+            return
+        if path_exists(spark, table_path):
+            stored = (spark.read.schema(updates.schema).parquet(table_path)
+                      .where(F.col(partition_col).isin(parts)))
+            upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+            cond = None
+            for k in keys:
+                c = stored[k].eqNullSafe(upd_keys[f"_u_{k}"])
+                cond = c if cond is None else cond & c
+            merged = stored.join(upd_keys, cond, "left_anti").unionByName(updates)
+        else:
+            merged = updates
+        replace_partitions(merged, table_path, partition_col, staging_root)
+    finally:
+        updates.unpersist()
+
+
+def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
+    """Write one stream batch's rows as partition ``batch_id`` of a table.
+
+    Rewriting the same batch replaces its partition, so appends driven by a
+    stream stay exactly-once when a batch is replayed after a failure.
+    """
+    df.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+
+
+def write_csv_atomic(df: DataFrame, path: str, labels: list[str] | None = None) -> None:
+    """CSV export that appears at ``path`` only once complete; skipped when a
+    complete export is already there."""
+    spark = df.sparkSession
+    if is_complete(spark, path):
+        return
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    write_csv(df, staging, labels)
+    fs, target, jvm = _fs(spark, path)
+    if fs.exists(target):
+        raise RuntimeError(f"{path} exists but is incomplete; remove it to rebuild")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        raise RuntimeError(f"could not move {staging} to {path}")
