@@ -186,14 +186,16 @@ def interval_minute_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def between_weigh_ins(intervals: DataFrame, daily: DataFrame, minutes: DataFrame,
-                      corrected: bool) -> DataFrame:
+                      corrected: bool, keep_log_count: bool = False) -> DataFrame:
     """Per weigh-in of users with more than two logs: weight change and activity
     per day of the interval since the previous weigh-in.
 
     The reference arithmetic (``corrected=False``) includes both boundary days,
     truncates integer sums and means with integer division, and divides the
     three minute means by the interval length again.  The corrected form uses
-    half-open intervals, exact division and plain means.
+    half-open intervals, exact division and plain means.  With
+    ``keep_log_count`` the result is unordered and keeps ``number_of_logs``,
+    for storing; ``most_logs_first`` then gives the report's order.
     """
     rows = intervals.where(F.col("number_of_logs") > 2)
     days = interval_day_sums(rows, daily, include_end=not corrected)
@@ -222,9 +224,15 @@ def between_weigh_ins(intervals: DataFrame, daily: DataFrame, minutes: DataFrame
             int_div(int_mean("mets_sum", "mets_n"), n).alias("avg_daily_mets"),
             safe_ratio(safe_ratio("hr_sum", "hr_n"), n).alias("avg_daily_heart_rate"),
         ]
-    return (j.select("id", F.col("weigh_in").alias("date"), "number_of_logs",
-                     safe_ratio("weight_loss_pounds", n).alias("daily_weight_loss_lbs"), *cols)
-            .orderBy(F.col("number_of_logs").desc(), "id", "date")
+    report = j.select("id", F.col("weigh_in").alias("date"), "number_of_logs",
+                      safe_ratio("weight_loss_pounds", n).alias("daily_weight_loss_lbs"), *cols)
+    return report if keep_log_count else most_logs_first(report)
+
+
+def most_logs_first(report: DataFrame) -> DataFrame:
+    """Order a between-weigh-ins report by log count (descending), user and date,
+    and drop the log count."""
+    return (report.orderBy(F.col("number_of_logs").desc(), "id", "date")
             .drop("number_of_logs"))
 
 
@@ -233,10 +241,10 @@ def activity_between_weigh_ins(spark: SparkSession, tables_dir: str,
     """The between-weigh-ins report with the reference arithmetic, stored."""
     src = TableSource(spark, tables_dir)
     report = between_weigh_ins(weigh_in_intervals_of(src.weight_log_info), src.daily_activity,
-                               minute_table(spark, tables_dir), corrected=False)
+                               minute_table(spark, tables_dir), corrected=False,
+                               keep_log_count=True)
     out = output_dir or new_run_dir(spark, "activity_between_weigh_ins")
-    write_table(report, f"{out}/table")
-    return report
+    return most_logs_first(write_table(report, f"{out}/table"))
 
 
 def activity_between_weigh_ins_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:

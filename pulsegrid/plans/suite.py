@@ -57,7 +57,8 @@ def run_report_suite(spark: SparkSession, tables_dir: str, output_dir: str) -> d
     store("sleep_score_vs_activity",
           activity_beside(daily, daily_sleep_scores(src.minute_sleep), "sleep_score"))
     store("activity_between_weigh_ins",
-          between_weigh_ins(weigh_in_intervals_of(log), daily, minutes, corrected=False))
+          between_weigh_ins(weigh_in_intervals_of(log), daily, minutes, corrected=False,
+                            keep_log_count=True).drop("number_of_logs"))
     store("active_intensities", active_intensities_of(minutes))
     store("sleep_span_vs_activity", activity_beside(daily, sleep_spans(minutes),
                                                     "sleep_span_minutes"))
