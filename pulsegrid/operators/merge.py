@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions import minute_key, minute_key_12h
@@ -55,11 +55,32 @@ def merge_minutes_reference(calories: DataFrame, intensities: DataFrame, mets: D
     return out.select(*MINUTE_COLUMNS)
 
 
-SLEEP_PICK = "struct<ts:timestamp_ntz,missing:boolean,value:smallint>"
+def sleep_pick_code(ts: Column, value: Column) -> Column:
+    """A sortable code of a sleep reading within its minute.
+
+    The bits hold, from high to low, the reading's offset within the minute
+    in microseconds (26 bits), a NULL-value flag and the value shifted to
+    unsigned 16 bits.  The smallest code of a minute is therefore its earliest
+    reading, a non-NULL value before NULL on equal times, then the smallest
+    value.  A plain ``min`` over a long stays in hash aggregation, where a
+    ``min`` over a struct would force a sort of all rows.
+    """
+    offset = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    missing = F.when(value.isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    shifted = F.coalesce(value.cast("long"), F.lit(0)) + F.lit(32768)
+    return offset * F.lit(1 << 17) + missing * F.lit(1 << 16) + shifted
+
+
+def sleep_pick_value(code: Column) -> Column:
+    """The sleep value held by a code of ``sleep_pick_code`` (NULL if none)."""
+    is_null = F.shiftright(code, 16).bitwiseAND(F.lit(1)) == 1
+    return F.when(code.isNotNull() & ~is_null,
+                  (code.bitwiseAND(F.lit(0xFFFF)) - F.lit(32768)).cast("smallint"))
+
 
 _EMPTY_FEED_VALUES = {
     "calories": "double", "intensity": "smallint", "mets": "smallint",
-    "num_of_steps": "smallint", "_sleep": SLEEP_PICK, "_hr": "int",
+    "num_of_steps": "smallint", "_sleep": "long", "_hr": "int",
 }
 
 
@@ -87,9 +108,7 @@ def minute_feed_rows(calories: DataFrame | None = None, intensities: DataFrame |
     if steps is not None:
         parts.append(part(steps, "activity_minute", {"num_of_steps": F.col("steps")}))
     if sleep is not None:
-        parts.append(part(sleep, "ts", {"_sleep": F.struct(
-            F.col("ts").alias("ts"), F.col("value").isNull().alias("missing"),
-            F.col("value").alias("value"))}))
+        parts.append(part(sleep, "ts", {"_sleep": sleep_pick_code(F.col("ts"), F.col("value"))}))
     if heart_rate is not None:
         parts.append(part(heart_rate, "ts", {"_hr": F.col("value")}))
     union = parts[0]
@@ -132,7 +151,7 @@ def finish_minutes(state: DataFrame) -> DataFrame:
     """The merged minute columns from per-minute state."""
     return state.select(
         "id", "ts", "calories", "intensity", "mets",
-        F.col("_sleep.value").alias("sleep_score"), "num_of_steps",
+        sleep_pick_value(F.col("_sleep")).alias("sleep_score"), "num_of_steps",
         F.when(F.col("_hr_n") > 0, F.col("_hr_sum") / F.col("_hr_n")).alias("heart_rate"))
 
 

@@ -216,3 +216,22 @@ def test_two_level_lag_equals_a_plain_window(spark):
     key = ["u", "ts", "k", "v", "prev_v", "prev_ts"]
     assert sorted(map(tuple, got.select(*key).collect()), key=repr) == \
         sorted(map(tuple, want.select(*key).collect()), key=repr)
+
+
+def test_corrected_merge_sleep_pick(spark):
+    from pulsegrid.operators.merge import merge_minutes_corrected
+    # Invented readings: minute 1 has an earlier reading; minute 2 ties at one
+    # time with a NULL and two values; minute 3's earliest reading is NULL.
+    sleep = frame(spark, "minute_sleep", [
+        (U, D(2024, 1, 1, 1, 1, 40), 1), (U, D(2024, 1, 1, 1, 1, 10, 500), 3),
+        (U, D(2024, 1, 1, 1, 2, 5), None), (U, D(2024, 1, 1, 1, 2, 5), 3),
+        (U, D(2024, 1, 1, 1, 2, 5), 2), (U, D(2024, 1, 1, 1, 3, 0), None),
+        (U, D(2024, 1, 1, 1, 3, 20), 1)])
+    empty = {n: frame(spark, n, []) for n in ["minute_calories", "minute_intensities",
+                                               "minute_mets", "minute_steps",
+                                               "heart_rate_seconds"]}
+    rows = merge_minutes_corrected(empty["minute_calories"], empty["minute_intensities"],
+                                   empty["minute_mets"], empty["minute_steps"], sleep,
+                                   empty["heart_rate_seconds"]).collect()
+    got = {r["ts"].minute: r["sleep_score"] for r in rows}
+    assert got == {1: 3, 2: 2, 3: None}
