@@ -25,34 +25,43 @@ def merge_minutes_reference(calories: DataFrame, intensities: DataFrame, mets: D
     00:xx and 13:00-23:59 never get sleep or heart rate, and readings without
     a calorie minute are lost.
 
-    All five joins are left joins on the calorie side's (id, ts), so after the
-    first shuffle the calorie side keeps its hash partitioning and only each
-    feed is exchanged.  Equality on id never matches NULL, so NULL-id feed rows
-    drop out before the shuffle.
+    Exact copies in a feed are collapsed to one row with a count before the
+    joins (a partial aggregate, so copies are combined before the shuffle);
+    the joins then see distinct rows only, and the output multiplicity, the
+    product of the matched counts, is restored at the end.  A group of copies
+    holding a large share of a feed therefore never reaches a join buffer.
+    All five joins are left joins on the calorie side's (id, ts), so the
+    calorie side is exchanged once and AQE can split a skewed calorie key.
     """
     cal = (calories.where(F.col("id").isNotNull())
            .select("id", F.col("activity_minute").alias("ts"), "calories"))
 
     def feed(df: DataFrame, value: str, alias: str, key=None) -> DataFrame:
         key = F.col("activity_minute") if key is None else key
-        return df.select(F.col("id").alias(f"_{alias}_id"), key.alias(f"_{alias}_ts"),
+        return (df.where(F.col("id").isNotNull())
+                .groupBy(F.col("id").alias(f"_{alias}_id"), key.alias(f"_{alias}_ts"),
                          F.col(value).alias(alias))
+                .agg(F.count(F.lit(1)).alias(f"_{alias}_n")))
 
     feeds = [
         feed(intensities, "intensity", "intensity"),
         feed(mets, "mets", "mets"),
         feed(sleep, "value", "sleep_score", minute_key_12h("ts")),
         feed(steps, "steps", "num_of_steps"),
-        heart_rate_per_minute_12h(heart_rate).select(
-            F.col("id").alias("_heart_rate_id"), F.col("minute").alias("_heart_rate_ts"),
-            "heart_rate"),
     ]
     out = cal
+    copies = F.lit(1).cast("long")
     for f in feeds:
-        alias = f.columns[-1]
+        alias = f.columns[2]
         cond = (cal["id"] == f[f"_{alias}_id"]) & (cal["ts"] == f[f"_{alias}_ts"])
         out = out.join(f, cond, "left").drop(f"_{alias}_id", f"_{alias}_ts")
-    return out.select(*MINUTE_COLUMNS)
+        copies = copies * F.coalesce(F.col(f"_{alias}_n"), F.lit(1))
+    hr = heart_rate_per_minute_12h(heart_rate).select(
+        F.col("id").alias("_heart_rate_id"), F.col("minute").alias("_heart_rate_ts"), "heart_rate")
+    out = out.join(hr, (cal["id"] == hr["_heart_rate_id"]) & (cal["ts"] == hr["_heart_rate_ts"]),
+                   "left")
+    expanded = out.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+    return expanded.select(*MINUTE_COLUMNS)
 
 
 def sleep_pick_code(ts: Column, value: Column) -> Column:

@@ -47,11 +47,13 @@ def previous_row(df: DataFrame, user: str, bucket: Column, order_cols: list[str]
     return joined.drop("_bucket", "_prev", "_first", "_prev_bucket_last", "_p")
 
 
-def rows_per_user(df: DataFrame, user: str, name: str) -> DataFrame:
-    """Add ``name``: the number of rows of the row's user (NULL for NULL users).
+def rows_per_user(df: DataFrame, user: str, name: str, weight: str | None = None) -> DataFrame:
+    """Add ``name``: the number of rows of the row's user (NULL for NULL users),
+    each row counting ``weight`` times when a weight column is given.
 
     Counted with a partially aggregated ``groupBy`` and joined back, instead
     of an unordered window that would gather each user in one task.
     """
-    counts = df.where(F.col(user).isNotNull()).groupBy(user).agg(F.count(F.lit(1)).alias(name))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(user).isNotNull()).groupBy(user).agg(n.cast("long").alias(name))
     return df.join(counts, [user], "left")

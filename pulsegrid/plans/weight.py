@@ -27,10 +27,25 @@ POUNDS_PER_KG = 2.20462262185
 
 def weigh_in_sequence(log: DataFrame) -> DataFrame:
     """Weigh-ins of known users with the previous weigh-in's time and weight
-    and the user's number of logs (duplicates counted)."""
+    and the user's number of logs (duplicates counted).
+
+    Exact copies are collapsed to one row with a count first, so a weigh-in
+    copied many times costs one row in the per-user sequence.  Copies are
+    adjacent in the order, so each later copy's previous weigh-in is the
+    identical row itself; the copies are expanded again at the end.
+    """
     known = log.where(F.col("id").isNotNull())
-    seq = previous_row(known, "id", F.to_date("ts"), WEIGH_IN_ORDER, ["ts", "weight_pounds"])
-    return rows_per_user(seq, "id", "logs")
+    distinct = known.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    seq = previous_row(distinct, "id", F.to_date("ts"), WEIGH_IN_ORDER, ["ts", "weight_pounds"])
+    seq = rows_per_user(seq, "id", "logs", weight="_copies")
+    expanded = seq.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"),
+                                                            F.col("_copies"))))
+    later = F.col("_copy") > 1
+    return (expanded
+            .withColumn("prev_ts", F.when(later, F.col("ts")).otherwise(F.col("prev_ts")))
+            .withColumn("prev_weight_pounds", F.when(later, F.col("weight_pounds"))
+                        .otherwise(F.col("prev_weight_pounds")))
+            .drop("_copies", "_copy"))
 
 
 def enrich_weight_log(log: DataFrame) -> DataFrame:

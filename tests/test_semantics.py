@@ -235,3 +235,26 @@ def test_corrected_merge_sleep_pick(spark):
                                    empty["heart_rate_seconds"]).collect()
     got = {r["ts"].minute: r["sleep_score"] for r in rows}
     assert got == {1: 3, 2: 2, 3: None}
+
+
+def test_copies_in_feeds_multiply_merged_rows(spark):
+    # Invented feed rows: one intensity reading copied 50 times, a sleep
+    # reading copied 3 times and a second sleep value in the same minute.
+    t = D(2024, 1, 1, 4, 0)
+    rows = merged(spark, calories=[(U, t, 1.0), (U, t, 1.0)],
+                  intensities=[(U, t, 2)] * 50,
+                  sleep=[(U, D(2024, 1, 1, 4, 0, 10), 1)] * 3 + [(U, D(2024, 1, 1, 4, 0, 40), 3)])
+    got = rows.groupBy("sleep_score").count().collect()
+    # 2 calorie rows x 50 intensity rows x (3 + 1) sleep rows.
+    assert {r["sleep_score"]: r["count"] for r in got} == {1: 2 * 50 * 3, 3: 2 * 50}
+
+
+def test_copied_weigh_ins_follow_each_other(spark):
+    copies = [weigh_in(D(2024, 1, 2, 7, 0), 152.0, log_id=2)] * 3
+    log = frame(spark, "weight_log_info", [weigh_in(D(2024, 1, 1, 7, 0), 150.0, log_id=1)]
+                + copies + [weigh_in(D(2024, 1, 3, 7, 0), 151.0, log_id=3)])
+    rows = sorted(enrich_weight_log(log).collect(),
+                  key=lambda r: (r["ts"], r["weight_loss_pounds"] is not None,
+                                 r["weight_loss_pounds"] or 0))
+    assert [r["weight_loss_pounds"] for r in rows] == [None, 0.0, 0.0, 2.0, -1.0]
+    assert {r["number_of_logs"] for r in rows} == {5}
