@@ -9,7 +9,7 @@ import io
 
 import pytest
 
-from pulsegrid.plans import daily, fits, ingest, minutes, reports, sketches, weight
+from pulsegrid.plans import daily, fits, ingest, minutes, reports, sketches, trends, weight
 from pulsegrid.plans.weight import enrich_weight_log, weigh_in_intervals_of
 from pulsegrid.sources import TableSource
 
@@ -42,6 +42,8 @@ LAZY_JOBS = {
     "heart_rate_quantiles_approx": sketches.heart_rate_quantiles_approx,
     "active_users_per_day_approx": sketches.active_users_per_day_approx,
     "weight_change_activity_fit": fits.weight_change_activity_fit,
+    "sleep_sessions": trends.sleep_sessions,
+    "weekly_activity_trend": trends.weekly_activity_trend,
 }
 
 
