@@ -47,7 +47,7 @@ def all_minute_data_corrected(spark: SparkSession, tables_dir: str,
     """Corrected minute merge, stored partitioned by calendar day."""
     out = output_dir or new_run_dir(spark, "all_minute_data_corrected")
     merged = corrected_minute_table(spark, tables_dir).withColumn("day", F.to_date("ts"))
-    stored = write_table(merged, f"{out}/table", partition_by=["day"])
+    stored = write_table(merged, f"{out}/table", partition_by=["day"], cluster_by=["id", "ts"])
     return stored.drop("day")
 
 

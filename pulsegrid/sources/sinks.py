@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the stored table."""
+                mode: str = "overwrite", cluster_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table.
+
+    With ``cluster_by``, rows are first range-partitioned on the partition
+    columns followed by ``cluster_by``, so each task writes a contiguous run
+    of partition folders (a few files per folder instead of one per task and
+    folder) and sorts little.  The range bounds come from a sample and may
+    fall inside one partition value, so a folder holding a large share of the
+    rows is still spread over several tasks when ``cluster_by`` separates
+    its rows.
+    """
+    if partition_by and cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
