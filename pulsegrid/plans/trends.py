@@ -143,3 +143,43 @@ def weekly_activity_trend_of(daily: DataFrame) -> DataFrame:
 def weekly_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly activity totals per user and their change from the week before."""
     return weekly_activity_trend_of(TableSource(spark, tables_dir).daily_activity)
+
+
+# ---------------------------------------------------------------- activity level
+
+# Mean daily steps that open each activity level (steps per day, the common
+# pedometer bands): below 5,000 sedentary, then lightly, fairly and very active.
+ACTIVITY_LEVELS = [(0, "sedentary"), (5000, "lightly active"), (7500, "fairly active"),
+                   (10000, "very active")]
+
+
+def activity_level(mean_steps: Column) -> Column:
+    """The band of ``ACTIVITY_LEVELS`` holding a mean daily step count (NULL
+    when the mean is NULL)."""
+    level = F.lit(None).cast("string")
+    for floor, name in ACTIVITY_LEVELS:
+        level = F.when(mean_steps >= floor, F.lit(name)).otherwise(level)
+    return level
+
+
+def user_activity_level_of(daily: DataFrame) -> DataFrame:
+    """Per user: days reported, mean daily steps, active minutes and calories
+    over those days (a restated day counted once, as in the weekly trend),
+    and the activity level of the mean steps.
+
+    One partially aggregated ``groupBy`` per level of detail: the day
+    versions per (id, day), then the means per id, so a user with many rows
+    is combined map-side before either shuffle.
+    """
+    days = daily_versions(daily)
+    per_user = days.groupBy("id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("steps").alias("mean_daily_steps"),
+        F.avg("active_minutes").alias("mean_active_minutes"),
+        F.avg("calories").alias("mean_calories"))
+    return per_user.withColumn("activity_level", activity_level(F.col("mean_daily_steps")))
+
+
+def user_activity_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's mean daily activity and the activity level it falls in."""
+    return user_activity_level_of(TableSource(spark, tables_dir).daily_activity)

@@ -117,7 +117,45 @@ def test_weekly_trend_has_one_row_per_user_week(spark, small_dir):
     assert df.groupBy("id", "week_start").count().where(F.col("count") > 1).count() == 0
 
 
-@pytest.mark.parametrize("name", ["sleep_sessions", "weekly_activity_trend"])
+def test_user_activity_level_bands_and_restated_days(spark):
+    d = dt.date.fromisoformat
+    rows = [
+        # Mean of 5,000 exactly: the lightly active band starts there.
+        (1, d("2031-03-01"), 4000, 10, 10, 10, 2000),
+        (1, d("2031-03-02"), 6000, 20, 20, 20, 2200),
+        # Restated day: the version with more steps counts, once.
+        (2, d("2031-03-01"), 9999, 1, 1, 1, 1000),
+        (2, d("2031-03-01"), 3000, 1, 1, 1, 1000),
+        # Exact copies of a day count once.
+        (3, d("2031-03-01"), 12000, 60, 0, 0, 3000),
+        (3, d("2031-03-01"), 12000, 60, 0, 0, 3000),
+        # A day without steps: counted as a day, left out of the mean.
+        (4, d("2031-03-01"), None, 0, 0, 0, 1500),
+        (4, d("2031-03-02"), 100, 0, None, 0, 1600),
+        # Only a day without steps: no level.
+        (5, d("2031-03-01"), None, 0, 0, 0, 1500),
+        # NULL id or day: dropped.
+        (None, d("2031-03-01"), 50000, 0, 0, 0, 0),
+        (6, None, 50000, 0, 0, 0, 0),
+    ]
+    got = {r.id: r for r in
+           trends.user_activity_level_of(daily_frame(spark, rows)).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5]
+    assert (got[1].days, got[1].mean_daily_steps, got[1].activity_level) == (
+        2, 5000.0, "lightly active")
+    assert got[1].mean_active_minutes == 45.0 and got[1].mean_calories == 2100.0
+    assert (got[2].days, got[2].mean_daily_steps, got[2].activity_level) == (
+        1, 9999.0, "fairly active")
+    assert (got[3].days, got[3].activity_level) == (1, "very active")
+    assert (got[4].days, got[4].mean_daily_steps, got[4].activity_level) == (
+        2, 100.0, "sedentary")
+    # The day with a NULL part has no active total and is left out of that mean.
+    assert got[4].mean_active_minutes == 0.0
+    assert got[5].mean_daily_steps is None and got[5].activity_level is None
+
+
+@pytest.mark.parametrize("name", ["sleep_sessions", "weekly_activity_trend",
+                                  "user_activity_level"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir", "medium_dir"])
 def test_trend_jobs_match_reference_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
