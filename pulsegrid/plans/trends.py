@@ -183,3 +183,61 @@ def user_activity_level_of(daily: DataFrame) -> DataFrame:
 def user_activity_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's mean daily activity and the activity level it falls in."""
     return user_activity_level_of(TableSource(spark, tables_dir).daily_activity)
+
+
+# ---------------------------------------------------------------- sedentary bouts
+
+# A sedentary bout at least this many minutes long counts as a long bout.
+LONG_BOUT_MINUTES = 30
+
+
+def sedentary_bouts_of(intensities: DataFrame,
+                       long_bout_minutes: int = LONG_BOUT_MINUTES) -> DataFrame:
+    """Per user and day with intensity readings: minutes with an intensity,
+    sedentary minutes (intensity 0), the number of sedentary bouts, the
+    longest, and the bouts of at least ``long_bout_minutes`` minutes and the
+    minutes in them.
+
+    A bout is a run of consecutive clock minutes of one day, all sedentary; a
+    minute that is active, has no intensity or has no reading ends it, and so
+    does midnight.  A minute with several readings takes its smallest
+    intensity, as the corrected merge does.
+
+    Runs are found with the gaps-and-islands rule inside each (user, day): a
+    sedentary minute's minute of the day minus the running count of the day's
+    sedentary minutes up to it is constant along a run and changes after any
+    break.  That window holds at most 1,440 rows whatever the number of
+    readings (copies are combined map-side by the per-minute aggregate), and
+    the two group-bys after it are on keys that extend (id, day), so they
+    reuse the window's partitioning: two shuffles in all.
+    """
+    minutes = (intensities.where(F.col("id").isNotNull() & F.col("activity_minute").isNotNull())
+               .groupBy("id", minute_key("activity_minute").alias("minute"))
+               .agg(F.min("intensity").alias("intensity"))
+               .withColumn("day", F.to_date("minute")))
+    sedentary = F.col("intensity") == 0
+    running = (Window.partitionBy("id", "day").orderBy("minute")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    minute_of_day = F.hour("minute") * 60 + F.minute("minute")
+    run = F.when(sedentary, minute_of_day - F.count(F.when(sedentary, 1)).over(running))
+    runs = (minutes.withColumn("_run", run)
+            .groupBy("id", "day", "_run")
+            .agg(F.count("intensity").alias("_with_intensity"),
+                 F.count(F.lit(1)).alias("_length")))
+    is_bout = F.col("_run").isNotNull()
+    length = F.when(is_bout, F.col("_length"))
+    long_bout = is_bout & (F.col("_length") >= long_bout_minutes)
+    zero = F.lit(0).cast("long")
+    return runs.groupBy("id", "day").agg(
+        F.sum("_with_intensity").alias("minutes_with_intensity"),
+        F.coalesce(F.sum(length), zero).alias("sedentary_minutes"),
+        F.count(length).alias("sedentary_bouts"),
+        F.coalesce(F.max(length), zero).alias("longest_sedentary_bout"),
+        F.count(F.when(long_bout, 1)).alias("long_sedentary_bouts"),
+        F.coalesce(F.sum(F.when(long_bout, F.col("_length"))), zero)
+        .alias("minutes_in_long_bouts"))
+
+
+def sedentary_bouts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sedentary bouts per user and day, from the per-minute intensity feed."""
+    return sedentary_bouts_of(TableSource(spark, tables_dir).minute_intensities)

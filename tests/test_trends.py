@@ -154,8 +154,58 @@ def test_user_activity_level_bands_and_restated_days(spark):
     assert got[5].mean_daily_steps is None and got[5].activity_level is None
 
 
+def test_sedentary_bouts_break_at_activity_gaps_and_midnight(spark):
+    base = ts("2031-03-01 08:00:00")
+
+    def at(minutes: int, seconds: int = 0) -> dt.datetime:
+        return base + dt.timedelta(minutes=minutes, seconds=seconds)
+
+    rows = []
+    # 08:00-08:29: a 30-minute sedentary run, a long bout.
+    rows += [(1, at(i), 0) for i in range(30)]
+    # 08:30 active, then 08:31-08:33 sedentary: a bout of three.
+    rows += [(1, at(30), 2)] + [(1, at(i), 0) for i in range(31, 34)]
+    # 08:34 missing, 08:35-08:36 sedentary: the gap starts a new bout.
+    rows += [(1, at(35), 0), (1, at(36), 0)]
+    # 08:37 has no intensity: it ends the run; 08:38 is a bout of one.
+    rows += [(1, at(37), None), (1, at(38), 0)]
+    # Two readings in 08:39: the smallest (0) counts, extending 08:38 to two.
+    rows += [(1, at(39, 20), 1), (1, at(39, 40), 0)]
+    # An exact copy of a reading changes nothing.
+    rows += [(1, at(0), 0)]
+    # 23:59 and the next day's 00:00 and 00:01: midnight splits the run.
+    rows += [(1, ts("2031-03-01 23:59:00"), 0), (1, ts("2031-03-02 00:00:00"), 0),
+             (1, ts("2031-03-02 00:01:00"), 0)]
+    # A day with only active minutes: zeros.
+    rows += [(2, at(0), 1), (2, at(1), 3)]
+    # No id: dropped.
+    rows += [(None, at(0), 0)]
+    df = spark.createDataFrame(rows, INPUT_SCHEMAS["minute_intensities"])
+    got = {(r.id, r.day): r for r in trends.sedentary_bouts_of(df).collect()}
+    d = dt.date.fromisoformat
+    assert sorted(got) == [(1, d("2031-03-01")), (1, d("2031-03-02")), (2, d("2031-03-01"))]
+    first = got[(1, d("2031-03-01"))]
+    # Minutes: 08:00-08:33 (34), 08:35, 08:36, 08:38, 08:39 and 23:59; 08:37 has no value.
+    assert first.minutes_with_intensity == 39
+    # Bouts: 30, 3, 2, 2 (08:38-08:39) and 1 (23:59).
+    assert (first.sedentary_minutes, first.sedentary_bouts, first.longest_sedentary_bout,
+            first.long_sedentary_bouts, first.minutes_in_long_bouts) == (38, 5, 30, 1, 30)
+    second = got[(1, d("2031-03-02"))]
+    assert (second.sedentary_bouts, second.longest_sedentary_bout) == (1, 2)
+    active = got[(2, d("2031-03-01"))]
+    assert (active.minutes_with_intensity, active.sedentary_minutes, active.sedentary_bouts,
+            active.longest_sedentary_bout, active.minutes_in_long_bouts) == (2, 0, 0, 0, 0)
+
+
+def test_sedentary_long_bout_parameter(spark):
+    rows = [(1, ts("2031-03-01 10:00:00") + dt.timedelta(minutes=i), 0) for i in range(5)]
+    df = spark.createDataFrame(rows, INPUT_SCHEMAS["minute_intensities"])
+    assert trends.sedentary_bouts_of(df, long_bout_minutes=5).first().long_sedentary_bouts == 1
+    assert trends.sedentary_bouts_of(df, long_bout_minutes=6).first().long_sedentary_bouts == 0
+
+
 @pytest.mark.parametrize("name", ["sleep_sessions", "weekly_activity_trend",
-                                  "user_activity_level"])
+                                  "user_activity_level", "sedentary_bouts_per_day"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir", "medium_dir"])
 def test_trend_jobs_match_reference_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
