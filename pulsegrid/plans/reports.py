@@ -190,7 +190,7 @@ def between_weigh_ins(intervals: DataFrame, daily: DataFrame, minutes: DataFrame
     """Per weigh-in of users with more than two logs: weight change and activity
     per day of the interval since the previous weigh-in.
 
-    The reference arithmetic (``corrected=False``) includes both boundary days,
+    The original arithmetic (``corrected=False``) includes both boundary days,
     truncates integer sums and means with integer division, and divides the
     three minute means by the interval length again.  The corrected form uses
     half-open intervals, exact division and plain means.  With
@@ -238,7 +238,7 @@ def most_logs_first(report: DataFrame) -> DataFrame:
 
 def activity_between_weigh_ins(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None) -> DataFrame:
-    """The between-weigh-ins report with the reference arithmetic, stored."""
+    """The between-weigh-ins report with the original arithmetic, stored."""
     src = TableSource(spark, tables_dir)
     report = between_weigh_ins(weigh_in_intervals_of(src.weight_log_info), src.daily_activity,
                                minute_table(spark, tables_dir), corrected=False,

@@ -1,4 +1,4 @@
-"""Explicit schemas of the inputs and the reference-style display labels."""
+"""Explicit schemas of the inputs and the display labels of the original dashboard tables."""
 
 from __future__ import annotations
 

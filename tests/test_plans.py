@@ -86,7 +86,7 @@ def test_corrected_merge_is_one_hash_aggregation(spark, small_dir):
     assert "SortAggregate" not in plan
 
 
-def test_reference_merge_keeps_calorie_partitioning(spark, small_dir):
+def test_original_merge_keeps_calorie_partitioning(spark, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = tree_of(plan_of(minutes.minute_table(spark, small_dir)))
