@@ -101,10 +101,10 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Clas
 
     # One row per hash bucket at most, whatever the number of texts.
     tallied = (rows.mapInPandas(tally, "bucket long, clean long, toxic long")
-               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-               .toPandas().set_index("bucket"))
-    clean, toxic = (tallied.reindex(range(-1, 1 << BITS), fill_value=0)[c].to_numpy(float)
-                    for c in ("clean", "toxic"))
+               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    clean, toxic = np.zeros(1 + (1 << BITS)), np.zeros(1 + (1 << BITS))
+    bucket = tallied["bucket"].to_numpy() + 1
+    clean[bucket], toxic[bucket] = tallied["clean"].to_numpy(), tallied["toxic"].to_numpy()
     n_clean, n_toxic = clean[0], toxic[0]
     clean, toxic = clean[1:], toxic[1:]
     base = float(np.log((n_toxic + 1) / (n_clean + 1)))
@@ -120,29 +120,28 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Clas
             yield pd.DataFrame({"toxic": batch["toxic"],
                                 "buckets": [x[ratio[x] != 0].astype(np.int32) for x in found]})
 
-    sample = rows.mapInPandas(telling, "toxic int, buckets array<int>").toPandas()
-    return _regress(sample, ratio, base)
+    sample = rows.mapInPandas(telling, "toxic int, buckets array<int>").toArrow()
+    buckets = sample["buckets"].combine_chunks()
+    return _regress(sample["toxic"].to_numpy() > 0, np.diff(buckets.offsets.to_numpy()),
+                    buckets.flatten().to_numpy(), ratio, base)
 
 
-def _regress(sample: pd.DataFrame, ratio: np.ndarray, base: float,
+def _regress(toxic: np.ndarray, lengths: np.ndarray, bucket: np.ndarray, ratio: np.ndarray, base: float,
              penalty: float = 0.001, steps: int = 300, rate: float = 0.03) -> Classifier:
     """Logistic regression on the log-count ratios, by adaptive gradient descent.
 
-    Toxic texts are the rarer class; their errors weigh more, by the root of
-    the classes' ratio.
+    Text i has the next ``lengths[i]`` values of ``bucket``. Toxic texts are the rarer
+    class; their errors weigh more, by the root of the classes' ratio.
     """
-    toxic = (sample["toxic"].to_numpy() > 0).astype(float)
-    lengths = sample["buckets"].map(len).to_numpy()
-    row = np.repeat(np.arange(len(sample)), lengths)
-    bucket = np.concatenate([np.asarray(x, np.int64) for x in sample["buckets"]])
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), lengths)
     used, at = np.unique(bucket, return_inverse=True)
-    value = ratio[bucket]
-    share = np.where(toxic > 0, np.exp(-base / 2), 1.0)
+    value = ratio[bucket].astype(np.float32)
+    share = np.where(toxic, np.exp(-base / 2), 1.0)
     share /= share.sum()
     weights, intercept = np.zeros(len(used)), base / 2
     seen_w, seen_i = np.full(len(used), 1e-8), 1e-8
     for _ in range(steps):
-        margin = np.bincount(row, weights[at] * value, len(sample)) + intercept
+        margin = np.bincount(row, weights[at] * value, len(toxic)) + intercept
         error = (_sigmoid(margin) - toxic) * share
         slope = np.bincount(at, error[row] * value, len(used)) + penalty * weights
         seen_w += slope ** 2
