@@ -140,22 +140,6 @@ def minute_state(rows: DataFrame) -> DataFrame:
                  F.count("_hr").alias("_hr_n")))
 
 
-def combine_minute_state(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two per-minute states with the same columns, key by key."""
-    x, y = a.alias("a"), b.alias("b")
-    joined = x.join(y, (F.col("a.id") == F.col("b.id")) & (F.col("a.ts") == F.col("b.ts")),
-                    "full")
-    least = {c: F.least(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c)
-             for c in ["calories", "intensity", "mets", "num_of_steps", "_sleep"]}
-    return joined.select(
-        F.coalesce("a.id", "b.id").alias("id"), F.coalesce("a.ts", "b.ts").alias("ts"),
-        *least.values(),
-        (F.coalesce(F.col("a._hr_sum"), F.lit(0)) + F.coalesce(F.col("b._hr_sum"), F.lit(0)))
-        .alias("_hr_sum"),
-        (F.coalesce(F.col("a._hr_n"), F.lit(0)) + F.coalesce(F.col("b._hr_n"), F.lit(0)))
-        .alias("_hr_n"))
-
-
 def finish_minutes(state: DataFrame) -> DataFrame:
     """The merged minute columns from per-minute state."""
     return state.select(

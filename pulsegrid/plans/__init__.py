@@ -9,13 +9,16 @@ the same name beside the module; ``reference_sql`` returns it.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement describing job ``name``'s result, over views named
-    after the input tables."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    after the input tables.  ``{other}`` in a file stands for the statement of
+    the job ``other``, as a subquery."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda m: f"({reference_sql(m[1]).rstrip()}\n)", text)
 
 
 def reference_sql_names() -> list[str]:

@@ -1,26 +1,2 @@
--- Intensity of every active row of the original minute merge.
-WITH amd AS (
-    WITH minute_heart_rate AS (
-        SELECT id,
-               make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-               CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-        FROM heart_rate_seconds
-        GROUP BY 1, 2
-    ), sleep_keyed AS (
-        SELECT id,
-               make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-               value
-        FROM minute_sleep
-    )
-    SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-           i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-           st.steps AS num_of_steps, h.heart_rate AS heart_rate
-    FROM minute_calories AS cal
-    FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-    FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-    FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-    FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-    FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-    WHERE cal.id IS NOT NULL
-)
-SELECT intensity FROM amd WHERE intensity > 0
+-- Intensity of every active row of the merged minutes.
+SELECT intensity FROM {all_minute_data} WHERE intensity > 0

@@ -1,63 +1,24 @@
--- Between-weigh-ins report with the original integer arithmetic (correlated subqueries).
-WITH amd AS (
-    WITH minute_heart_rate AS (
-        SELECT id,
-               make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-               CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-        FROM heart_rate_seconds
-        GROUP BY 1, 2
-    ), sleep_keyed AS (
-        SELECT id,
-               make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-               value
-        FROM minute_sleep
-    )
-    SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-           i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-           st.steps AS num_of_steps, h.heart_rate AS heart_rate
-    FROM minute_calories AS cal
-    FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-    FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-    FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-    FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-    FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-    WHERE cal.id IS NOT NULL
-), intervals AS (
-    SELECT id, log_id, ts, CAST(ts AS DATE) AS weigh_in,
-           CAST(lag(ts) OVER w AS DATE) AS previous_weigh_in,
-           CAST(weight_pounds AS DOUBLE) - lag(CAST(weight_pounds AS DOUBLE)) OVER w AS weight_loss_pounds,
-           count(*) OVER (PARTITION BY id) AS number_of_logs
-    FROM weight_log_info
-    WHERE id IS NOT NULL
-    WINDOW w AS (PARTITION BY id ORDER BY ts, log_id, weight_pounds NULLS FIRST, weight_kg NULLS FIRST,
-                                          bmi NULLS FIRST, fat NULLS FIRST, is_manual_report NULLS FIRST)
-), iv AS (
-    SELECT *, date_diff('day', previous_weigh_in, weigh_in) AS n FROM intervals
-), m AS (
-    SELECT *, nullif(n, 0) AS nn FROM iv WHERE number_of_logs > 2
+-- Activity per day of each weigh-in interval, in whole numbers where the inputs
+-- are; the minute means are divided by the interval's days once more.
+WITH logs AS (
+    SELECT row_number() OVER () AS n, *, nullif(interval_days, 0) AS days
+    FROM {weigh_in_intervals} WHERE number_of_logs > 2
+), daily AS (
+    SELECT n, sum(calories) AS calories, sum(total_steps) AS steps, sum(total_distance) AS distance,
+           sum(very_active_minutes) + sum(fairly_active_minutes) + sum(lightly_active_minutes) AS active
+    FROM logs JOIN daily_activity AS activity
+      ON activity.id = logs.id AND activity_date BETWEEN previous_weigh_in AND weigh_in
+    GROUP BY n
+), means AS (
+    SELECT n, trunc(avg(intensity) FILTER (intensity > 0)) AS intensity, trunc(avg(mets)) AS mets,
+           avg(heart_rate) AS heart_rate
+    FROM logs JOIN {all_minute_data} AS minutes
+      ON minutes.id = logs.id AND minutes.ts BETWEEN previous_weigh_in AND weigh_in
+    GROUP BY n
 )
-SELECT m.id, m.weigh_in AS date,
-       m.weight_loss_pounds / m.nn AS daily_weight_loss_lbs,
-       CAST(trunc((SELECT sum(calories) FROM daily_activity da WHERE da.id = m.id
-            AND da.activity_date BETWEEN m.previous_weigh_in AND m.weigh_in) / m.nn) AS BIGINT) AS daily_calories,
-       CAST(trunc((SELECT sum(total_steps) FROM daily_activity da WHERE da.id = m.id
-            AND da.activity_date BETWEEN m.previous_weigh_in AND m.weigh_in) / m.nn) AS BIGINT) AS daily_steps,
-       (SELECT sum(total_distance) FROM daily_activity da WHERE da.id = m.id
-            AND da.activity_date BETWEEN m.previous_weigh_in AND m.weigh_in) / m.nn AS daily_distance,
-       CAST(trunc((SELECT sum(very_active_minutes) + sum(fairly_active_minutes) + sum(lightly_active_minutes)
-            FROM daily_activity da WHERE da.id = m.id
-            AND da.activity_date BETWEEN m.previous_weigh_in AND m.weigh_in) / m.nn) AS BIGINT)
-           AS daily_activity_minutes,
-       CAST(trunc((SELECT trunc(CAST(sum(intensity) AS DOUBLE) / nullif(count(intensity), 0)) FROM amd
-            WHERE amd.id = m.id AND amd.intensity > 0
-            AND amd.ts BETWEEN CAST(m.previous_weigh_in AS TIMESTAMP) AND CAST(m.weigh_in AS TIMESTAMP))
-            / m.nn) AS BIGINT) AS avg_daily_intensity,
-       CAST(trunc((SELECT trunc(CAST(sum(mets) AS DOUBLE) / nullif(count(mets), 0)) FROM amd
-            WHERE amd.id = m.id
-            AND amd.ts BETWEEN CAST(m.previous_weigh_in AS TIMESTAMP) AND CAST(m.weigh_in AS TIMESTAMP))
-            / m.nn) AS BIGINT) AS avg_daily_mets,
-       (SELECT avg(heart_rate) FROM amd WHERE amd.id = m.id
-            AND amd.ts BETWEEN CAST(m.previous_weigh_in AS TIMESTAMP) AND CAST(m.weigh_in AS TIMESTAMP))
-            / m.nn AS avg_daily_heart_rate
-FROM m
-ORDER BY m.number_of_logs DESC, m.id, m.weigh_in
+SELECT id, weigh_in AS date, weight_loss_pounds / days AS daily_weight_loss_lbs, trunc(calories / days) AS daily_calories,
+       trunc(steps / days) AS daily_steps, distance / days AS daily_distance,
+       trunc(active / days) AS daily_activity_minutes, trunc(intensity / days) AS avg_daily_intensity,
+       trunc(mets / days) AS avg_daily_mets, heart_rate / days AS avg_daily_heart_rate
+FROM logs LEFT JOIN daily USING (n) LEFT JOIN means USING (n)
+ORDER BY number_of_logs DESC, id, date

@@ -1,68 +1,20 @@
--- Between-weigh-ins report as intended: half-open intervals, exact division, plain means.
-WITH amd AS (
-    WITH cal AS (
-        SELECT id, date_trunc('minute', activity_minute) AS ts, min(calories) AS calories
-        FROM minute_calories WHERE id IS NOT NULL GROUP BY 1, 2
-    ), inten AS (
-        SELECT id, date_trunc('minute', activity_minute) AS ts, min(intensity) AS intensity
-        FROM minute_intensities WHERE id IS NOT NULL GROUP BY 1, 2
-    ), mets AS (
-        SELECT id, date_trunc('minute', activity_minute) AS ts, min(mets) AS mets
-        FROM minute_mets WHERE id IS NOT NULL GROUP BY 1, 2
-    ), steps AS (
-        SELECT id, date_trunc('minute', activity_minute) AS ts, min(steps) AS num_of_steps
-        FROM minute_steps WHERE id IS NOT NULL GROUP BY 1, 2
-    ), sleep AS (
-        SELECT id, ts, value AS sleep_score FROM (
-            SELECT id, date_trunc('minute', ts) AS ts, value,
-                   row_number() OVER (PARTITION BY id, date_trunc('minute', ts)
-                                      ORDER BY ts, value ASC NULLS LAST) AS rn
-            FROM minute_sleep WHERE id IS NOT NULL) WHERE rn = 1
-    ), hr AS (
-        SELECT id, date_trunc('minute', ts) AS ts, avg(value) AS heart_rate
-        FROM heart_rate_seconds WHERE id IS NOT NULL GROUP BY 1, 2
-    ), keys AS (
-        SELECT id, ts FROM cal UNION SELECT id, ts FROM inten UNION SELECT id, ts FROM mets
-        UNION SELECT id, ts FROM steps UNION SELECT id, ts FROM sleep UNION SELECT id, ts FROM hr
-    )
-    SELECT k.id, k.ts, cal.calories, inten.intensity, mets.mets, sleep.sleep_score,
-           steps.num_of_steps, hr.heart_rate
-    FROM keys k
-    LEFT JOIN cal USING (id, ts) LEFT JOIN inten USING (id, ts) LEFT JOIN mets USING (id, ts)
-    LEFT JOIN steps USING (id, ts) LEFT JOIN sleep USING (id, ts) LEFT JOIN hr USING (id, ts)
-), intervals AS (
-    SELECT id, log_id, ts, CAST(ts AS DATE) AS weigh_in,
-           CAST(lag(ts) OVER w AS DATE) AS previous_weigh_in,
-           CAST(weight_pounds AS DOUBLE) - lag(CAST(weight_pounds AS DOUBLE)) OVER w AS weight_loss_pounds,
-           count(*) OVER (PARTITION BY id) AS number_of_logs
-    FROM weight_log_info
-    WHERE id IS NOT NULL
-    WINDOW w AS (PARTITION BY id ORDER BY ts, log_id, weight_pounds NULLS FIRST, weight_kg NULLS FIRST,
-                                          bmi NULLS FIRST, fat NULLS FIRST, is_manual_report NULLS FIRST)
-), iv AS (
-    SELECT *, date_diff('day', previous_weigh_in, weigh_in) AS n FROM intervals
-), m AS (
-    SELECT *, nullif(n, 0) AS nn FROM iv WHERE number_of_logs > 2
+-- Activity per day of each weigh-in interval, which ends before the weigh-in's day.
+WITH logs AS (
+    SELECT row_number() OVER () AS n, *, nullif(interval_days, 0) AS days
+    FROM {weigh_in_intervals} WHERE number_of_logs > 2
+), daily AS (
+    SELECT n, sum(calories) AS calories, sum(total_steps) AS steps, sum(total_distance) AS distance,
+           sum(very_active_minutes) + sum(fairly_active_minutes) + sum(lightly_active_minutes) AS active
+    FROM logs JOIN daily_activity AS activity
+      ON activity.id = logs.id AND activity_date >= previous_weigh_in AND activity_date < weigh_in
+    GROUP BY n
+), means AS (
+    SELECT n, avg(intensity) FILTER (intensity > 0) AS intensity, avg(mets) AS mets, avg(heart_rate) AS heart_rate
+    FROM logs JOIN {all_minute_data_corrected} AS minutes
+      ON minutes.id = logs.id AND minutes.ts >= previous_weigh_in AND minutes.ts < weigh_in
+    GROUP BY n
 )
-SELECT m.id, m.weigh_in AS date,
-       m.weight_loss_pounds / m.nn AS daily_weight_loss_lbs,
-       (SELECT sum(calories) FROM daily_activity da WHERE da.id = m.id
-            AND da.activity_date >= m.previous_weigh_in AND da.activity_date < m.weigh_in) / m.nn AS daily_calories,
-       (SELECT sum(total_steps) FROM daily_activity da WHERE da.id = m.id
-            AND da.activity_date >= m.previous_weigh_in AND da.activity_date < m.weigh_in) / m.nn AS daily_steps,
-       (SELECT sum(total_distance) FROM daily_activity da WHERE da.id = m.id
-            AND da.activity_date >= m.previous_weigh_in AND da.activity_date < m.weigh_in) / m.nn AS daily_distance,
-       (SELECT sum(very_active_minutes) + sum(fairly_active_minutes) + sum(lightly_active_minutes)
-            FROM daily_activity da WHERE da.id = m.id
-            AND da.activity_date >= m.previous_weigh_in AND da.activity_date < m.weigh_in) / m.nn
-           AS daily_activity_minutes,
-       CASE WHEN m.nn IS NOT NULL THEN (SELECT avg(intensity) FROM amd WHERE amd.id = m.id AND amd.intensity > 0
-            AND amd.ts >= CAST(m.previous_weigh_in AS TIMESTAMP) AND amd.ts < CAST(m.weigh_in AS TIMESTAMP)) END
-           AS avg_daily_intensity,
-       CASE WHEN m.nn IS NOT NULL THEN (SELECT avg(mets) FROM amd WHERE amd.id = m.id
-            AND amd.ts >= CAST(m.previous_weigh_in AS TIMESTAMP) AND amd.ts < CAST(m.weigh_in AS TIMESTAMP)) END
-           AS avg_daily_mets,
-       CASE WHEN m.nn IS NOT NULL THEN (SELECT avg(heart_rate) FROM amd WHERE amd.id = m.id
-            AND amd.ts >= CAST(m.previous_weigh_in AS TIMESTAMP) AND amd.ts < CAST(m.weigh_in AS TIMESTAMP)) END
-           AS avg_daily_heart_rate
-FROM m
+SELECT id, weigh_in AS date, weight_loss_pounds / days AS daily_weight_loss_lbs, calories / days AS daily_calories,
+       steps / days AS daily_steps, distance / days AS daily_distance, active / days AS daily_activity_minutes,
+       intensity AS avg_daily_intensity, mets AS avg_daily_mets, heart_rate AS avg_daily_heart_rate
+FROM logs LEFT JOIN daily USING (n) LEFT JOIN means USING (n)

@@ -1,24 +1,18 @@
--- The original minute merge: full joins from the calorie feed, sleep and heart
--- rate on the 12-hour minute key, then every row without a calorie id removed.
-WITH minute_heart_rate AS (
-    SELECT id,
-           make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-           CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-    FROM heart_rate_seconds
-    GROUP BY 1, 2
-), sleep_keyed AS (
-    SELECT id,
-           make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-           value
+-- Every calorie minute with the readings that share its user and minute. Sleep
+-- and heart rate are keyed on a 12-hour clock: 00:xx as 12:xx, 13:xx as 01:xx.
+WITH sleep AS (
+    SELECT id, value AS sleep_score,
+           date_trunc('minute', ts) + to_hours(CASE WHEN hour(ts) = 0 THEN 12 WHEN hour(ts) > 12 THEN -12 ELSE 0 END) AS ts
     FROM minute_sleep
+), beats AS (
+    SELECT id, value,
+           date_trunc('minute', ts) + to_hours(CASE WHEN hour(ts) = 0 THEN 12 WHEN hour(ts) > 12 THEN -12 ELSE 0 END) AS ts
+    FROM heart_rate_seconds
 )
-SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-       i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-       st.steps AS num_of_steps, h.heart_rate AS heart_rate
-FROM minute_calories AS cal
-FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-WHERE cal.id IS NOT NULL
+SELECT id, ts, calories, intensity, mets, sleep_score, num_of_steps, heart_rate
+FROM (SELECT id, activity_minute AS ts, calories FROM minute_calories WHERE id IS NOT NULL)
+LEFT JOIN (SELECT id, ts, trunc(avg(value)) AS heart_rate FROM beats GROUP BY ALL) USING (id, ts)
+LEFT JOIN sleep USING (id, ts)
+LEFT JOIN (SELECT id, activity_minute AS ts, steps AS num_of_steps FROM minute_steps) USING (id, ts)
+LEFT JOIN (SELECT id, activity_minute AS ts, intensity FROM minute_intensities) USING (id, ts)
+LEFT JOIN (SELECT id, activity_minute AS ts, mets FROM minute_mets) USING (id, ts)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.merge import (
-    combine_minute_state,
+    MINUTE_COLUMNS,
     finish_minutes,
     merge_minutes_reference,
     minute_feed_rows,
@@ -25,7 +25,7 @@ from pulsegrid.operators.merge import (
 from pulsegrid.plans.weight import ENRICHED_COLUMNS, enrich_weight_log
 from pulsegrid.session import new_run_dir
 from pulsegrid.sources import TableSource
-from pulsegrid.sources.sinks import replace_partitions
+from pulsegrid.sources.sinks import replace_partitions, write_batch, write_table
 
 # Number of hash buckets the stored weight log is partitioned into; a merge
 # rewrites the buckets of the users it touches.
@@ -81,38 +81,44 @@ def all_minute_data_daily_increment(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------- late readings
 
 def store_minute_feeds(calories: DataFrame, intensities: DataFrame, mets: DataFrame,
-                       steps: DataFrame, table_path: str) -> None:
-    """Store the corrected minute table of the four minute feeds, with its
-    mergeable per-minute state, partitioned by day."""
-    state = minute_state(minute_feed_rows(calories, intensities, mets, steps))
-    (state.withColumn("day", F.to_date("ts")).write.mode("overwrite")
-     .partitionBy("day").parquet(table_path))
+                       steps: DataFrame, table_dir: str) -> None:
+    """Store the corrected minute table of the four minute feeds, by day."""
+    minutes = finish_minutes(minute_state(minute_feed_rows(calories, intensities, mets, steps)))
+    write_table(minutes.withColumn("day", F.to_date("ts")), f"{table_dir}/minutes", ["day"],
+                cluster_by=["id", "ts"])
 
 
-def merge_late_readings(sleep: DataFrame, heart_rate: DataFrame, table_path: str,
-                        staging_root: str) -> None:
-    """Upsert late sleep and heart-rate readings into the stored minute state.
+def merge_late_readings(sleep: DataFrame, heart_rate: DataFrame, table_dir: str,
+                        batch_id: int) -> None:
+    """Upsert late sleep and heart-rate readings into the stored minute table.
 
-    The late readings are reduced to per-minute state, combined key by key
-    with the stored state of the days they touch (minutes that exist are
-    updated, new ones inserted), and only those days are rewritten.
+    The batch's readings are reduced to mergeable per-minute state and stored
+    under ``batch_id``; a repeated batch replaces itself.  The days it touches
+    then get sleep and heart rate from the state of all batches, so repeating a
+    batch, or finishing one that broke off, gives the same table.
     """
     spark = sleep.sparkSession
+    state = ["_sleep", "_hr_sum", "_hr_n"]
     late = minute_state(minute_feed_rows(sleep=sleep, heart_rate=heart_rate))
-    late = late.withColumn("day", F.to_date("ts")).persist()
-    try:
-        days = [r[0] for r in late.select("day").distinct().collect()]
-        stored = (spark.read.parquet(table_path).where(F.col("day").isin(days)).drop("day"))
-        combined = combine_minute_state(stored, late.drop("day"))
-        replace_partitions(combined.withColumn("day", F.to_date("ts")), table_path, "day",
-                           staging_root)
-    finally:
-        late.unpersist()
-
-
-def stored_minutes(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged minute columns of a stored minute-state table."""
-    return finish_minutes(spark.read.parquet(table_path))
+    write_batch(late.select("id", "ts", *state), f"{table_dir}/late", batch_id)
+    received = spark.read.parquet(f"{table_dir}/late").withColumn("day", F.to_date("ts"))
+    # A short list: the calendar days of one batch.
+    days = [r[0] for r in received.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+    if not days:
+        return
+    readings = (received.where(F.col("day").isin(days)).groupBy("id", "ts", "day")
+                .agg(F.min("_sleep").alias("_sleep"), F.sum("_hr_sum").alias("_hr_sum"),
+                     F.sum("_hr_n").alias("_hr_n")))
+    stored = (spark.read.parquet(f"{table_dir}/minutes").where(F.col("day").isin(days))
+              .drop("sleep_score", "heart_rate"))
+    merged = finish_minutes(stored.join(readings, ["id", "ts", "day"], "full"))
+    replace_partitions(merged.withColumn("day", F.to_date("ts")), f"{table_dir}/minutes", "day",
+                       f"{table_dir}/staging")
+
+
+def stored_minutes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored minute table."""
+    return spark.read.parquet(f"{table_dir}/minutes").select(*MINUTE_COLUMNS)
 
 
 def all_minute_data_late_merge(spark: SparkSession, tables_dir: str,
@@ -121,11 +127,10 @@ def all_minute_data_late_merge(spark: SparkSession, tables_dir: str,
     batch; the result equals the corrected minute table of all six feeds."""
     out = output_dir or new_run_dir(spark, "all_minute_data_late_merge")
     src = TableSource(spark, tables_dir)
-    table = f"{out}/table"
     store_minute_feeds(src.minute_calories, src.minute_intensities, src.minute_mets,
-                       src.minute_steps, table)
-    merge_late_readings(src.minute_sleep, src.heart_rate_seconds, table, f"{out}/staging")
-    return stored_minutes(spark, table)
+                       src.minute_steps, out)
+    merge_late_readings(src.minute_sleep, src.heart_rate_seconds, out, batch_id=1)
+    return stored_minutes(spark, out)
 
 
 # ---------------------------------------------------------------- weight log merges
@@ -141,37 +146,34 @@ def _enriched_with_bucket(log: DataFrame, buckets: int) -> DataFrame:
 
 
 def store_weight_log(log: DataFrame, table_dir: str, buckets: int = USER_BUCKETS) -> None:
-    """Store weigh-ins and their enrichment, both partitioned by user bucket."""
-    log.withColumn("bucket", user_bucket("id", buckets)).write.mode("overwrite") \
-        .partitionBy("bucket").parquet(f"{table_dir}/weigh_ins")
-    _enriched_with_bucket(log, buckets).write.mode("overwrite") \
-        .partitionBy("bucket").parquet(f"{table_dir}/enriched")
+    """Store weigh-ins as batch 0 and their enrichment by user bucket; what the
+    folder held before is replaced."""
+    write_table(log.withColumn("batch_id", F.lit(0)), f"{table_dir}/weigh_ins", ["batch_id"])
+    write_table(_enriched_with_bucket(log, buckets), f"{table_dir}/enriched", ["bucket"])
 
 
-def merge_weight_log(batch: DataFrame, table_dir: str, staging_root: str,
+def merge_weight_log(batch: DataFrame, table_dir: str, batch_id: int,
                      buckets: int = USER_BUCKETS) -> None:
-    """Add a batch of weigh-ins and recompute the enrichment of the buckets of
-    the users in it; all other buckets stay as stored.
+    """Add a batch of weigh-ins and recompute the enrichment of the users in it.
 
-    A user's counts and changes depend on all their weigh-ins, including
-    earlier ones whose successor changed, so the touched buckets are
-    re-enriched from their complete stored history plus the batch.
+    A user's counts and changes depend on all their weigh-ins, including earlier
+    ones whose successor changed, so affected users are enriched from their
+    complete history; the rows of other users stay as stored.  The batch is kept
+    under its own id (1 or more), so a repeated batch replaces itself.
     """
     spark = batch.sparkSession
-    new = batch.withColumn("bucket", user_bucket("id", buckets)).persist()
-    try:
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        schema = new.schema
-        weigh_ins = f"{table_dir}/weigh_ins"
-        history = spark.read.schema(schema).parquet(weigh_ins).where(F.col("bucket").isin(touched))
-        replace_partitions(history.unionByName(new), weigh_ins, "bucket", staging_root)
-        merged = spark.read.schema(schema).parquet(weigh_ins).where(F.col("bucket").isin(touched))
-        replace_partitions(_enriched_with_bucket(merged.drop("bucket"), buckets),
-                           f"{table_dir}/enriched", "bucket", staging_root)
-    finally:
-        new.unpersist()
+    write_batch(batch, f"{table_dir}/weigh_ins", batch_id)
+    received = spark.read.parquet(f"{table_dir}/weigh_ins")
+    users = received.where(F.col("batch_id") == batch_id).select(F.col("id").alias("_user")).distinct()
+    touched = [r[0] for r in users.select(user_bucket("_user", buckets)).distinct().collect()]
+    if not touched:
+        return
+    same = F.col("id").eqNullSafe(F.col("_user"))
+    history = received.join(users, same, "left_semi").select(*batch.columns)
+    stored = spark.read.parquet(f"{table_dir}/enriched").where(F.col("bucket").isin(touched))
+    replace_partitions(stored.join(users, same, "left_anti")
+                       .unionByName(_enriched_with_bucket(history, buckets)),
+                       f"{table_dir}/enriched", "bucket", f"{table_dir}/staging")
 
 
 def enriched_weight_log(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -184,5 +186,5 @@ def weight_log_upsert_of(spark: SparkSession, first_load: DataFrame, batch: Data
     """Store the enriched first load, merge the later batch, return the table."""
     out = output_dir or new_run_dir(spark, "weight_log_upsert")
     store_weight_log(first_load, out)
-    merge_weight_log(batch, out, f"{out}/staging")
+    merge_weight_log(batch, out, batch_id=1)
     return enriched_weight_log(spark, out)

@@ -1,27 +1,14 @@
--- Daily activity per weigh-in interval, both boundary days included (correlated subqueries).
+-- Daily activity totals per weigh-in interval, both boundary days included.
 WITH intervals AS (
-    SELECT id, log_id, ts, CAST(ts AS DATE) AS weigh_in,
-           CAST(lag(ts) OVER w AS DATE) AS previous_weigh_in,
-           CAST(weight_pounds AS DOUBLE) - lag(CAST(weight_pounds AS DOUBLE)) OVER w AS weight_loss_pounds,
-           count(*) OVER (PARTITION BY id) AS number_of_logs
-    FROM weight_log_info
-    WHERE id IS NOT NULL
-    WINDOW w AS (PARTITION BY id ORDER BY ts, log_id, weight_pounds NULLS FIRST, weight_kg NULLS FIRST,
-                                          bmi NULLS FIRST, fat NULLS FIRST, is_manual_report NULLS FIRST)
-), iv AS (
-    SELECT *, date_diff('day', previous_weigh_in, weigh_in) AS n FROM intervals
+    SELECT row_number() OVER () AS n, * FROM {weigh_in_intervals} WHERE previous_weigh_in IS NOT NULL
+), sums AS (
+    SELECT n, count(*) AS days_matched, sum(calories) AS calories, sum(total_steps) AS steps,
+           sum(total_distance) AS distance,
+           sum(very_active_minutes) + sum(fairly_active_minutes) + sum(lightly_active_minutes) AS active_minutes
+    FROM intervals JOIN daily_activity AS activity
+      ON activity.id = intervals.id AND activity_date BETWEEN previous_weigh_in AND weigh_in
+    GROUP BY n
 )
-SELECT iv.id, iv.log_id, iv.ts, iv.previous_weigh_in, iv.weigh_in,
-       (SELECT count(*) FROM daily_activity da WHERE da.id = iv.id
-            AND da.activity_date BETWEEN iv.previous_weigh_in AND iv.weigh_in) AS days_matched,
-       (SELECT CAST(sum(calories) AS BIGINT) FROM daily_activity da WHERE da.id = iv.id
-            AND da.activity_date BETWEEN iv.previous_weigh_in AND iv.weigh_in) AS calories,
-       (SELECT CAST(sum(total_steps) AS BIGINT) FROM daily_activity da WHERE da.id = iv.id
-            AND da.activity_date BETWEEN iv.previous_weigh_in AND iv.weigh_in) AS steps,
-       (SELECT sum(total_distance) FROM daily_activity da WHERE da.id = iv.id
-            AND da.activity_date BETWEEN iv.previous_weigh_in AND iv.weigh_in) AS distance,
-       (SELECT CAST(sum(very_active_minutes) + sum(fairly_active_minutes) + sum(lightly_active_minutes) AS BIGINT)
-            FROM daily_activity da WHERE da.id = iv.id
-            AND da.activity_date BETWEEN iv.previous_weigh_in AND iv.weigh_in) AS active_minutes
-FROM iv
-WHERE iv.previous_weigh_in IS NOT NULL
+SELECT id, log_id, ts, previous_weigh_in, weigh_in, coalesce(days_matched, 0) AS days_matched,
+       calories, steps, distance, active_minutes
+FROM intervals LEFT JOIN sums USING (n)

@@ -1,53 +1,13 @@
--- Original merged minutes per weigh-in interval, midnight to midnight inclusive.
-WITH amd AS (
-    WITH minute_heart_rate AS (
-        SELECT id,
-               make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-               CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-        FROM heart_rate_seconds
-        GROUP BY 1, 2
-    ), sleep_keyed AS (
-        SELECT id,
-               make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-               value
-        FROM minute_sleep
-    )
-    SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-           i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-           st.steps AS num_of_steps, h.heart_rate AS heart_rate
-    FROM minute_calories AS cal
-    FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-    FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-    FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-    FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-    FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-    WHERE cal.id IS NOT NULL
-), intervals AS (
-    SELECT id, log_id, ts, CAST(ts AS DATE) AS weigh_in,
-           CAST(lag(ts) OVER w AS DATE) AS previous_weigh_in,
-           CAST(weight_pounds AS DOUBLE) - lag(CAST(weight_pounds AS DOUBLE)) OVER w AS weight_loss_pounds,
-           count(*) OVER (PARTITION BY id) AS number_of_logs
-    FROM weight_log_info
-    WHERE id IS NOT NULL
-    WINDOW w AS (PARTITION BY id ORDER BY ts, log_id, weight_pounds NULLS FIRST, weight_kg NULLS FIRST,
-                                          bmi NULLS FIRST, fat NULLS FIRST, is_manual_report NULLS FIRST)
-), iv AS (
-    SELECT *, date_diff('day', previous_weigh_in, weigh_in) AS n FROM intervals
+-- Means of the merged minutes per weigh-in interval, midnight to midnight inclusive.
+WITH intervals AS (
+    SELECT row_number() OVER () AS n, * FROM {weigh_in_intervals} WHERE previous_weigh_in IS NOT NULL
+), means AS (
+    SELECT n, count(*) AS minutes_matched, trunc(avg(intensity) FILTER (intensity > 0)) AS avg_intensity,
+           trunc(avg(mets)) AS avg_mets, avg(heart_rate) AS avg_heart_rate
+    FROM intervals JOIN {all_minute_data} AS minutes
+      ON minutes.id = intervals.id AND minutes.ts BETWEEN previous_weigh_in AND weigh_in
+    GROUP BY n
 )
-SELECT iv.id, iv.log_id, iv.ts, iv.previous_weigh_in, iv.weigh_in,
-       (SELECT count(*) FROM amd WHERE amd.id = iv.id
-            AND amd.ts BETWEEN CAST(iv.previous_weigh_in AS TIMESTAMP) AND CAST(iv.weigh_in AS TIMESTAMP))
-           AS minutes_matched,
-       (SELECT CAST(trunc(CAST(sum(intensity) AS DOUBLE) / nullif(count(intensity), 0)) AS BIGINT) FROM amd
-            WHERE amd.id = iv.id AND amd.intensity > 0
-            AND amd.ts BETWEEN CAST(iv.previous_weigh_in AS TIMESTAMP) AND CAST(iv.weigh_in AS TIMESTAMP))
-           AS avg_intensity,
-       (SELECT CAST(trunc(CAST(sum(mets) AS DOUBLE) / nullif(count(mets), 0)) AS BIGINT) FROM amd
-            WHERE amd.id = iv.id
-            AND amd.ts BETWEEN CAST(iv.previous_weigh_in AS TIMESTAMP) AND CAST(iv.weigh_in AS TIMESTAMP))
-           AS avg_mets,
-       (SELECT avg(heart_rate) FROM amd WHERE amd.id = iv.id
-            AND amd.ts BETWEEN CAST(iv.previous_weigh_in AS TIMESTAMP) AND CAST(iv.weigh_in AS TIMESTAMP))
-           AS avg_heart_rate
-FROM iv
-WHERE iv.previous_weigh_in IS NOT NULL
+SELECT id, log_id, ts, previous_weigh_in, weigh_in, coalesce(minutes_matched, 0) AS minutes_matched,
+       avg_intensity, avg_mets, avg_heart_rate
+FROM intervals LEFT JOIN means USING (n)

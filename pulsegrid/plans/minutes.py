@@ -14,18 +14,26 @@ from pulsegrid.sources import TableSource
 from pulsegrid.sources.sinks import write_csv, write_table
 
 
-def minute_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged minute table with the original merge's semantics."""
+FEEDS = ["minute_calories", "minute_intensities", "minute_mets", "minute_steps",
+         "minute_sleep", "heart_rate_seconds"]
+
+
+def _feeds(spark: SparkSession, tables_dir: str, users: DataFrame | None) -> list[DataFrame]:
+    """The six feeds, of the users in ``users`` (id) only if it is given."""
     src = TableSource(spark, tables_dir)
-    return merge_minutes_reference(src.minute_calories, src.minute_intensities, src.minute_mets,
-                                   src.minute_steps, src.minute_sleep, src.heart_rate_seconds)
+    feeds = [getattr(src, name) for name in FEEDS]
+    return feeds if users is None else [f.join(users, "id", "left_semi") for f in feeds]
 
 
-def corrected_minute_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minute_table(spark: SparkSession, tables_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """The merged minute table with the original merge's semantics."""
+    return merge_minutes_reference(*_feeds(spark, tables_dir, users))
+
+
+def corrected_minute_table(spark: SparkSession, tables_dir: str,
+                           users: DataFrame | None = None) -> DataFrame:
     """The merged minute table as intended: one row per (id, minute)."""
-    src = TableSource(spark, tables_dir)
-    return merge_minutes_corrected(src.minute_calories, src.minute_intensities, src.minute_mets,
-                                   src.minute_steps, src.minute_sleep, src.heart_rate_seconds)
+    return merge_minutes_corrected(*_feeds(spark, tables_dir, users))
 
 
 def all_minute_data(spark: SparkSession, tables_dir: str,

@@ -1,225 +1,18 @@
 -- Row counts of the tables of a reporting run.
-SELECT 'all_minute_data' AS table_name, (SELECT count(*) FROM (
-        -- rate on the 12-hour minute key, then every row without a calorie id removed.
-        WITH minute_heart_rate AS (
-            SELECT id,
-                   make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-                   CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-            FROM heart_rate_seconds
-            GROUP BY 1, 2
-        ), sleep_keyed AS (
-            SELECT id,
-                   make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-                   value
-            FROM minute_sleep
-        )
-        SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-               i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-               st.steps AS num_of_steps, h.heart_rate AS heart_rate
-        FROM minute_calories AS cal
-        FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-        FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-        FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-        FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-        FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-        WHERE cal.id IS NOT NULL
-    )) AS rows
+SELECT 'all_minute_data' AS table_name, count(*) AS rows FROM {all_minute_data}
 UNION ALL
-SELECT 'daily_activity_temp' AS table_name, (SELECT count(*) FROM (
-        SELECT id, total_steps, total_distance, very_active_distance, moderately_active_distance,
-               light_active_distance, very_active_minutes, fairly_active_minutes, lightly_active_minutes, calories,
-               strftime(activity_date, '%Y-%m-%d') || ' 00:00:00.000' AS date
-        FROM daily_activity
-    )) AS rows
+SELECT 'daily_activity_temp' AS table_name, count(*) AS rows FROM {daily_activity_export}
 UNION ALL
-SELECT 'weight_log_clean' AS table_name, (SELECT count(*) FROM (
-        WITH enriched AS (
-            SELECT id, ts, weight_pounds, bmi, is_manual_report,
-                   CAST(CASE WHEN id IS NOT NULL THEN count(*) OVER (PARTITION BY id) END AS SMALLINT) AS number_of_logs,
-                   CASE WHEN id IS NOT NULL THEN
-                       CAST(weight_pounds AS DOUBLE) - lag(CAST(weight_pounds AS DOUBLE)) OVER (
-                           PARTITION BY id ORDER BY ts, log_id, weight_pounds NULLS FIRST, weight_kg NULLS FIRST,
-                                                    bmi NULLS FIRST, fat NULLS FIRST, is_manual_report NULLS FIRST)
-                   END AS weight_loss_pounds
-            FROM weight_log_info
-        )
-        SELECT id, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS ts, weight_pounds, bmi, is_manual_report,
-               number_of_logs, weight_loss_pounds, CASE WHEN is_manual_report THEN NULL ELSE strftime(ts, '%H:%M:%S') END AS time_of_day
-        FROM enriched
-    )) AS rows
+SELECT 'weight_log_clean' AS table_name, count(*) AS rows FROM {weight_log_clean}
 UNION ALL
-SELECT 'weight_loss_tracker' AS table_name, (SELECT count(*) FROM (
-        SELECT id, ts, CAST(weight_pounds AS DOUBLE) AS weight_pounds, CAST(bmi AS DOUBLE) AS bmi,
-               CAST(CASE WHEN id IS NOT NULL THEN count(*) OVER (PARTITION BY id) END AS INTEGER) AS log_count,
-               CASE WHEN id IS NOT NULL THEN
-                   CAST(weight_pounds AS DOUBLE) - lag(CAST(weight_pounds AS DOUBLE)) OVER (
-                       PARTITION BY id ORDER BY ts, log_id, weight_pounds NULLS FIRST, weight_kg NULLS FIRST,
-                                                bmi NULLS FIRST, fat NULLS FIRST, is_manual_report NULLS FIRST)
-               END AS weight_loss_pounds
-        FROM weight_log_info
-    )) AS rows
+SELECT 'weight_loss_tracker' AS table_name, count(*) AS rows FROM {weight_loss_tracker}
 UNION ALL
-SELECT 'activity_by_weekday' AS table_name, (SELECT count(*) FROM (
-        SELECT dayname(activity_date) AS day_of_week, CAST(dayofweek(activity_date) + 1 AS INTEGER) AS day_num,
-               avg(very_active_distance) AS very_active_distance,
-               avg(moderately_active_distance) AS moderately_active_distance,
-               avg(light_active_distance) AS lightly_active_distance,
-               avg(CAST(very_active_minutes AS DOUBLE)) AS very_active_minutes,
-               avg(CAST(fairly_active_minutes AS DOUBLE)) AS moderately_active_minutes,
-               avg(CAST(lightly_active_minutes AS DOUBLE)) AS lightly_active_minutes
-        FROM daily_activity
-        GROUP BY 1, 2
-        ORDER BY day_num
-    )) AS rows
+SELECT 'activity_by_weekday' AS table_name, count(*) AS rows FROM {activity_by_weekday}
 UNION ALL
-SELECT 'sleep_score_vs_activity' AS table_name, (SELECT count(*) FROM (
-        WITH ds AS (
-            SELECT id, CAST(ts AS DATE) AS day, avg(CAST(value AS DOUBLE)) AS sleep_score
-            FROM minute_sleep WHERE value IS NOT NULL GROUP BY 1, 2
-        )
-        SELECT da.activity_date AS date, da.total_distance AS distance_km,
-               CAST(da.very_active_minutes AS BIGINT) + CAST(da.fairly_active_minutes AS BIGINT)
-                   + CAST(da.lightly_active_minutes AS BIGINT) AS activity_minutes,
-               da.total_steps AS steps, da.calories, ds.sleep_score,
-               CASE WHEN da.very_active_minutes > 0 THEN da.very_active_distance / da.very_active_minutes END * 60
-                   AS very_active_kmh,
-               CASE WHEN da.fairly_active_minutes > 0 THEN da.moderately_active_distance / da.fairly_active_minutes END * 60
-                   AS moderately_active_kmh,
-               CASE WHEN da.lightly_active_minutes > 0 THEN da.light_active_distance / da.lightly_active_minutes END * 60
-                   AS lightly_active_kmh
-        FROM daily_activity da JOIN ds ON ds.id = da.id AND ds.day = da.activity_date
-    )) AS rows
+SELECT 'sleep_score_vs_activity' AS table_name, count(*) AS rows FROM {sleep_score_vs_activity}
 UNION ALL
-SELECT 'activity_between_weigh_ins' AS table_name, (SELECT count(*) FROM (
-        WITH amd AS (
-            WITH minute_heart_rate AS (
-                SELECT id,
-                       make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-                       CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-                FROM heart_rate_seconds
-                GROUP BY 1, 2
-            ), sleep_keyed AS (
-                SELECT id,
-                       make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-                       value
-                FROM minute_sleep
-            )
-            SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-                   i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-                   st.steps AS num_of_steps, h.heart_rate AS heart_rate
-            FROM minute_calories AS cal
-            FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-            FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-            FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-            FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-            FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-            WHERE cal.id IS NOT NULL
-        ), intervals AS (
-            SELECT id, log_id, ts, CAST(ts AS DATE) AS weigh_in,
-                   CAST(lag(ts) OVER w AS DATE) AS previous_weigh_in,
-                   CAST(weight_pounds AS DOUBLE) - lag(CAST(weight_pounds AS DOUBLE)) OVER w AS weight_loss_pounds,
-                   count(*) OVER (PARTITION BY id) AS number_of_logs
-            FROM weight_log_info
-            WHERE id IS NOT NULL
-            WINDOW w AS (PARTITION BY id ORDER BY ts, log_id, weight_pounds NULLS FIRST, weight_kg NULLS FIRST,
-                                                  bmi NULLS FIRST, fat NULLS FIRST, is_manual_report NULLS FIRST)
-        ), iv AS (
-            SELECT *, date_diff('day', previous_weigh_in, weigh_in) AS n FROM intervals
-        ), m AS (
-            SELECT *, nullif(n, 0) AS nn FROM iv WHERE number_of_logs > 2
-        )
-        SELECT m.id, m.weigh_in AS date,
-               m.weight_loss_pounds / m.nn AS daily_weight_loss_lbs,
-               CAST(trunc((SELECT sum(calories) FROM daily_activity da WHERE da.id = m.id
-                    AND da.activity_date BETWEEN m.previous_weigh_in AND m.weigh_in) / m.nn) AS BIGINT) AS daily_calories,
-               CAST(trunc((SELECT sum(total_steps) FROM daily_activity da WHERE da.id = m.id
-                    AND da.activity_date BETWEEN m.previous_weigh_in AND m.weigh_in) / m.nn) AS BIGINT) AS daily_steps,
-               (SELECT sum(total_distance) FROM daily_activity da WHERE da.id = m.id
-                    AND da.activity_date BETWEEN m.previous_weigh_in AND m.weigh_in) / m.nn AS daily_distance,
-               CAST(trunc((SELECT sum(very_active_minutes) + sum(fairly_active_minutes) + sum(lightly_active_minutes)
-                    FROM daily_activity da WHERE da.id = m.id
-                    AND da.activity_date BETWEEN m.previous_weigh_in AND m.weigh_in) / m.nn) AS BIGINT)
-                   AS daily_activity_minutes,
-               CAST(trunc((SELECT trunc(CAST(sum(intensity) AS DOUBLE) / nullif(count(intensity), 0)) FROM amd
-                    WHERE amd.id = m.id AND amd.intensity > 0
-                    AND amd.ts BETWEEN CAST(m.previous_weigh_in AS TIMESTAMP) AND CAST(m.weigh_in AS TIMESTAMP))
-                    / m.nn) AS BIGINT) AS avg_daily_intensity,
-               CAST(trunc((SELECT trunc(CAST(sum(mets) AS DOUBLE) / nullif(count(mets), 0)) FROM amd
-                    WHERE amd.id = m.id
-                    AND amd.ts BETWEEN CAST(m.previous_weigh_in AS TIMESTAMP) AND CAST(m.weigh_in AS TIMESTAMP))
-                    / m.nn) AS BIGINT) AS avg_daily_mets,
-               (SELECT avg(heart_rate) FROM amd WHERE amd.id = m.id
-                    AND amd.ts BETWEEN CAST(m.previous_weigh_in AS TIMESTAMP) AND CAST(m.weigh_in AS TIMESTAMP))
-                    / m.nn AS avg_daily_heart_rate
-        FROM m
-        ORDER BY m.number_of_logs DESC, m.id, m.weigh_in
-    )) AS rows
+SELECT 'activity_between_weigh_ins' AS table_name, count(*) AS rows FROM {activity_between_weigh_ins}
 UNION ALL
-SELECT 'active_intensities' AS table_name, (SELECT count(*) FROM (
-        WITH amd AS (
-            WITH minute_heart_rate AS (
-                SELECT id,
-                       make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-                       CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-                FROM heart_rate_seconds
-                GROUP BY 1, 2
-            ), sleep_keyed AS (
-                SELECT id,
-                       make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-                       value
-                FROM minute_sleep
-            )
-            SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-                   i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-                   st.steps AS num_of_steps, h.heart_rate AS heart_rate
-            FROM minute_calories AS cal
-            FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-            FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-            FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-            FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-            FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-            WHERE cal.id IS NOT NULL
-        )
-        SELECT intensity FROM amd WHERE intensity > 0
-    )) AS rows
+SELECT 'active_intensities' AS table_name, count(*) AS rows FROM {active_intensities}
 UNION ALL
-SELECT 'sleep_span_vs_activity' AS table_name, (SELECT count(*) FROM (
-        WITH amd AS (
-            WITH minute_heart_rate AS (
-                SELECT id,
-                       make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-                       CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-                FROM heart_rate_seconds
-                GROUP BY 1, 2
-            ), sleep_keyed AS (
-                SELECT id,
-                       make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-                       value
-                FROM minute_sleep
-            )
-            SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-                   i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-                   st.steps AS num_of_steps, h.heart_rate AS heart_rate
-            FROM minute_calories AS cal
-            FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-            FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-            FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-            FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-            FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-            WHERE cal.id IS NOT NULL
-        ), ds AS (
-            SELECT id, CAST(ts AS DATE) AS day, date_diff('minute', min(ts), max(ts)) AS sleep_span_minutes
-            FROM amd WHERE sleep_score IS NOT NULL GROUP BY 1, 2
-        )
-        SELECT da.activity_date AS date, da.total_distance AS distance_km,
-               CAST(da.very_active_minutes AS BIGINT) + CAST(da.fairly_active_minutes AS BIGINT)
-                   + CAST(da.lightly_active_minutes AS BIGINT) AS activity_minutes,
-               da.total_steps AS steps, da.calories, ds.sleep_span_minutes,
-               CASE WHEN da.very_active_minutes > 0 THEN da.very_active_distance / da.very_active_minutes END * 60
-                   AS very_active_kmh,
-               CASE WHEN da.fairly_active_minutes > 0 THEN da.moderately_active_distance / da.fairly_active_minutes END * 60
-                   AS moderately_active_kmh,
-               CASE WHEN da.lightly_active_minutes > 0 THEN da.light_active_distance / da.lightly_active_minutes END * 60
-                   AS lightly_active_kmh
-        FROM daily_activity da JOIN ds ON ds.id = da.id AND ds.day = da.activity_date
-    )) AS rows
+SELECT 'sleep_span_vs_activity' AS table_name, count(*) AS rows FROM {sleep_span_vs_activity}

@@ -149,6 +149,12 @@ def sleep_span_vs_activity_corrected(spark: SparkSession, tables_dir: str) -> Da
 
 # ---------------------------------------------------------------- weigh-in intervals
 
+def weighing_users(log: DataFrame, logs: int) -> DataFrame:
+    """Ids of the users with at least ``logs`` weigh-ins, the only ones whose
+    minutes an interval report needs to merge."""
+    return log.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") >= logs).select("id")
+
+
 def interval_daily_sums_of(intervals: DataFrame, daily: DataFrame) -> DataFrame:
     sums = interval_day_sums(intervals, daily, include_end=True)
     rows = intervals.where(F.col("previous_weigh_in").isNotNull())
@@ -181,8 +187,9 @@ def interval_minute_averages_of(intervals: DataFrame, minutes: DataFrame) -> Dat
 def interval_minute_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged-minute averages per weigh-in interval, midnight to midnight inclusive."""
     src = TableSource(spark, tables_dir)
-    return interval_minute_averages_of(weigh_in_intervals_of(src.weight_log_info),
-                                       minute_table(spark, tables_dir))
+    return interval_minute_averages_of(
+        weigh_in_intervals_of(src.weight_log_info),
+        minute_table(spark, tables_dir, weighing_users(src.weight_log_info, 2)))
 
 
 def between_weigh_ins(intervals: DataFrame, daily: DataFrame, minutes: DataFrame,
@@ -241,7 +248,8 @@ def activity_between_weigh_ins(spark: SparkSession, tables_dir: str,
     """The between-weigh-ins report with the original arithmetic, stored."""
     src = TableSource(spark, tables_dir)
     report = between_weigh_ins(weigh_in_intervals_of(src.weight_log_info), src.daily_activity,
-                               minute_table(spark, tables_dir), corrected=False,
+                               minute_table(spark, tables_dir, weighing_users(src.weight_log_info, 3)),
+                               corrected=False,
                                keep_log_count=True)
     out = output_dir or new_run_dir(spark, "activity_between_weigh_ins")
     return most_logs_first(write_table(report, f"{out}/table"))
@@ -251,7 +259,9 @@ def activity_between_weigh_ins_corrected(spark: SparkSession, tables_dir: str) -
     """The between-weigh-ins report as intended, on the corrected minute table."""
     src = TableSource(spark, tables_dir)
     return between_weigh_ins(weigh_in_intervals_of(src.weight_log_info), src.daily_activity,
-                             corrected_minute_table(spark, tables_dir), corrected=True)
+                             corrected_minute_table(spark, tables_dir,
+                                                    weighing_users(src.weight_log_info, 3)),
+                             corrected=True)
 
 
 # ---------------------------------------------------------------- export

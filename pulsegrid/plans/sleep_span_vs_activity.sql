@@ -1,39 +1,9 @@
--- Daily activity beside the first-to-last sleep span of the original merged minutes.
-WITH amd AS (
-    WITH minute_heart_rate AS (
-        SELECT id,
-               make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-               CAST(trunc(CAST(sum(value) AS DOUBLE) / nullif(count(value), 0)) AS DOUBLE) AS heart_rate
-        FROM heart_rate_seconds
-        GROUP BY 1, 2
-    ), sleep_keyed AS (
-        SELECT id,
-               make_timestamp(year(ts), month(ts), day(ts), ((hour(ts) + 11) % 12) + 1, minute(ts), 0) AS k,
-               value
-        FROM minute_sleep
-    )
-    SELECT cal.id AS id, cal.activity_minute AS ts, cal.calories AS calories,
-           i.intensity AS intensity, m.mets AS mets, s.value AS sleep_score,
-           st.steps AS num_of_steps, h.heart_rate AS heart_rate
-    FROM minute_calories AS cal
-    FULL JOIN minute_intensities AS i ON i.id = cal.id AND i.activity_minute = cal.activity_minute
-    FULL JOIN minute_mets AS m ON m.id = cal.id AND m.activity_minute = cal.activity_minute
-    FULL JOIN sleep_keyed AS s ON s.id = cal.id AND s.k = cal.activity_minute
-    FULL JOIN minute_steps AS st ON st.id = cal.id AND st.activity_minute = cal.activity_minute
-    FULL JOIN minute_heart_rate AS h ON h.id = cal.id AND h.k = cal.activity_minute
-    WHERE cal.id IS NOT NULL
-), ds AS (
-    SELECT id, CAST(ts AS DATE) AS day, date_diff('minute', min(ts), max(ts)) AS sleep_span_minutes
-    FROM amd WHERE sleep_score IS NOT NULL GROUP BY 1, 2
-)
-SELECT da.activity_date AS date, da.total_distance AS distance_km,
-       CAST(da.very_active_minutes AS BIGINT) + CAST(da.fairly_active_minutes AS BIGINT)
-           + CAST(da.lightly_active_minutes AS BIGINT) AS activity_minutes,
-       da.total_steps AS steps, da.calories, ds.sleep_span_minutes,
-       CASE WHEN da.very_active_minutes > 0 THEN da.very_active_distance / da.very_active_minutes END * 60
-           AS very_active_kmh,
-       CASE WHEN da.fairly_active_minutes > 0 THEN da.moderately_active_distance / da.fairly_active_minutes END * 60
-           AS moderately_active_kmh,
-       CASE WHEN da.lightly_active_minutes > 0 THEN da.light_active_distance / da.lightly_active_minutes END * 60
-           AS lightly_active_kmh
-FROM daily_activity da JOIN ds ON ds.id = da.id AND ds.day = da.activity_date
+-- Daily activity beside the first-to-last sleep span of the merged minutes.
+SELECT activity_date AS date, total_distance AS distance_km,
+       very_active_minutes::BIGINT + fairly_active_minutes + lightly_active_minutes AS activity_minutes,
+       total_steps AS steps, calories, sleep_span_minutes,
+       60 * very_active_distance / nullif(greatest(very_active_minutes, 0), 0) AS very_active_kmh,
+       60 * moderately_active_distance / nullif(greatest(fairly_active_minutes, 0), 0) AS moderately_active_kmh,
+       60 * light_active_distance / nullif(greatest(lightly_active_minutes, 0), 0) AS lightly_active_kmh
+FROM {daily_sleep_span} AS span JOIN daily_activity AS activity
+  ON activity.id = span.id AND activity_date = day

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions import active_minutes_total, minute_key
+from pulsegrid.functions import active_minutes_total, minute_key, minutes_between
 from pulsegrid.operators.merge import sleep_pick_code, sleep_pick_value
 from pulsegrid.sources import TableSource
 
@@ -31,7 +31,7 @@ def sleep_minutes(sleep: DataFrame) -> DataFrame:
 
 
 def _after_gap(prev: Column, cur: Column, gap_minutes: int) -> Column:
-    return F.timestamp_diff("MINUTE", prev, cur) > F.lit(gap_minutes)
+    return minutes_between(prev, cur) > F.lit(gap_minutes)
 
 
 def sleep_sessions_of(sleep: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:

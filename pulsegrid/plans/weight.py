@@ -97,7 +97,8 @@ def weight_log_enriched(spark: SparkSession, tables_dir: str,
 def weight_log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched weigh-ins with a midnight date-time and a separate time of day."""
     enriched = enrich_weight_log(TableSource(spark, tables_dir).weight_log_info)
-    return _most_logs_first(split_weigh_in_time(enriched).select(*ENRICHED_COLUMNS, "time_of_day"))
+    # Ordered before the split, which cuts ``ts`` to midnight.
+    return split_weigh_in_time(_most_logs_first(enriched)).select(*ENRICHED_COLUMNS, "time_of_day")
 
 
 def weight_log_clean_of(log: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """
     if partition_by and cluster_by:
         df = df.repartitionByRange(*partition_by, *cluster_by)
-    writer = df.write.mode(mode)
+    # A full rewrite replaces all partitions, whatever the session's default is.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -117,41 +118,6 @@ def replace_partitions(df: DataFrame, table_path: str, partition_col: str,
     _remove_own(spark, staging)
 
 
-def upsert_partitions(updates: DataFrame, table_path: str, keys: list[str],
-                      partition_col: str, staging_root: str) -> None:
-    """Insert or replace the rows of ``updates`` in a partitioned table, by key.
-
-    Rows of ``updates`` replace stored rows with equal keys (NULL equal to
-    NULL) and are inserted otherwise.  Only partitions holding an updated key
-    are rewritten; each is rebuilt from its stored rows minus the replaced
-    ones plus the new rows.  Keys must determine the partition.  The update
-    is idempotent: applying the same rows twice gives the same table, so a
-    replayed stream batch does no harm.
-    """
-    spark = updates.sparkSession
-    updates = updates.persist()
-    try:
-        # The distinct partition values of one batch: a short list of days or
-        # buckets, bounded by the calendar or the bucket count.
-        parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        if not parts:
-            return
-        if path_exists(spark, table_path):
-            stored = (spark.read.schema(updates.schema).parquet(table_path)
-                      .where(F.col(partition_col).isin(parts)))
-            upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
-            cond = None
-            for k in keys:
-                c = stored[k].eqNullSafe(upd_keys[f"_u_{k}"])
-                cond = c if cond is None else cond & c
-            merged = stored.join(upd_keys, cond, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        replace_partitions(merged, table_path, partition_col, staging_root)
-    finally:
-        updates.unpersist()
-
-
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one stream batch's rows as partition ``batch_id`` of a table.
 
@@ -161,6 +127,18 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
 
 
+def newest_rows(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+    """The latest version of each key in a table written batch by batch.
+
+    A batch appends its rows under its own id and touches no others, so its cost
+    doesn't grow with the table, and a stop while it writes loses nothing.
+    """
+    rows = spark.read.parquet(table_path)
+    columns = [c for c in rows.columns if c != "batch_id"]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("_newest"))
+            .select("_newest.*"))
+
+
 def write_csv_atomic(df: DataFrame, path: str, labels: list[str] | None = None) -> None:
     """CSV export that appears at ``path`` only once complete; skipped when a
     complete export is already there."""

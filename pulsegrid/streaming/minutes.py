@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pulsegrid.functions import minute_key
 from pulsegrid.operators.merge import merge_minutes_corrected
 from pulsegrid.session import new_run_dir
-from pulsegrid.sources.sinks import upsert_partitions
+from pulsegrid.sources.sinks import newest_rows, write_batch
 from pulsegrid.streaming.sources import run_until_caught_up, stream_table
 
 
-def _upserting(table: str, keys: list[str], staging: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, keys, "day", staging)
-    return merge
+def _appending(table: str):
+    """Store each batch's updated rows under the batch's id."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
+    return append
 
 
 def heart_rate_minute_stream(spark: SparkSession, tables_dir: str,
@@ -36,13 +37,12 @@ def heart_rate_minute_stream(spark: SparkSession, tables_dir: str,
                   F.min("value").alias("min_value"), F.max("value").alias("max_value"))
              .select("id", "minute",
                      F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("heart_rate"),
-                     "readings", "min_value", "max_value",
-                     F.to_date("minute").alias("day")))
+                     "readings", "min_value", "max_value"))
     table = f"{out}/table"
     run_until_caught_up(stats.writeStream.outputMode("update")
-                        .foreachBatch(_upserting(table, ["id", "minute"], f"{out}/staging")),
+                        .foreachBatch(_appending(table)),
                         f"{out}/checkpoint")
-    return spark.read.parquet(table).drop("day")
+    return newest_rows(spark, table, ["id", "minute"])
 
 
 def minute_calories_daily_stream(spark: SparkSession, tables_dir: str,
@@ -56,9 +56,9 @@ def minute_calories_daily_stream(spark: SparkSession, tables_dir: str,
               .agg(F.sum("calories").alias("calories"), F.count(F.lit(1)).alias("minutes")))
     table = f"{out}/table"
     run_until_caught_up(totals.writeStream.outputMode("update")
-                        .foreachBatch(_upserting(table, ["id", "day"], f"{out}/staging")),
+                        .foreachBatch(_appending(table)),
                         f"{out}/checkpoint")
-    return spark.read.parquet(table).select("id", "day", "calories", "minutes")
+    return newest_rows(spark, table, ["id", "day"]).select("id", "day", "calories", "minutes")
 
 
 def all_minute_data_stream(spark: SparkSession, tables_dir: str,
@@ -68,7 +68,7 @@ def all_minute_data_stream(spark: SparkSession, tables_dir: str,
 
     The corrected merge is a union of the feeds grouped on (id, minute), so
     the same plan runs as one streaming aggregation: each late row updates
-    its minute's state and the minute is rewritten in the stored table.
+    its minute's state and appends the minute's new version.
     """
     out = output_dir or new_run_dir(spark, "all_minute_data_stream")
     feeds = {name: stream_table(spark, tables_dir, name, max_files_per_trigger) for name in
@@ -77,9 +77,8 @@ def all_minute_data_stream(spark: SparkSession, tables_dir: str,
     merged = merge_minutes_corrected(feeds["minute_calories"], feeds["minute_intensities"],
                                      feeds["minute_mets"], feeds["minute_steps"],
                                      feeds["minute_sleep"], feeds["heart_rate_seconds"])
-    merged = merged.withColumn("day", F.to_date("ts"))
     table = f"{out}/table"
     run_until_caught_up(merged.writeStream.outputMode("update")
-                        .foreachBatch(_upserting(table, ["id", "ts"], f"{out}/staging")),
+                        .foreachBatch(_appending(table)),
                         f"{out}/checkpoint")
-    return spark.read.parquet(table).drop("day")
+    return newest_rows(spark, table, ["id", "ts"])

@@ -13,6 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.plans import incremental, reference_sql, suite
+from pulsegrid.sources import TableSource
+from pulsegrid.sources.sinks import newest_rows, write_batch, write_table
 from pulsegrid.streaming import exports, minutes as stream_minutes, weight as stream_weight
 from tests.compare import assert_matches_sql, assert_same_rows, duck_rows
 
@@ -108,26 +110,27 @@ def test_late_merge_equals_corrected_merge(spark, request, which):
                        "late merge")
 
 
-def test_late_merge_twice_in_halves(spark, small_dir):
-    """Late readings arriving in two halves combine with the stored state."""
-    from pulsegrid.sources import TableSource
+def test_late_batches_and_a_repeated_one(spark, small_dir):
+    """Late readings in two batches, one of them merged twice, give the full table;
+    until then sleep and heart rate are empty."""
     src = TableSource(spark, small_dir)
     out = tempfile.mkdtemp(prefix="pulsegrid-late-")
-    table = f"{out}/table"
     incremental.store_minute_feeds(src.minute_calories, src.minute_intensities, src.minute_mets,
-                                   src.minute_steps, table)
+                                   src.minute_steps, out)
+    first = incremental.stored_minutes(spark, out)
+    assert first.where("sleep_score is not null or heart_rate is not null").isEmpty()
     sleep, hr = src.minute_sleep, src.heart_rate_seconds
-    early = F.dayofmonth("ts") % 2 == 0
-    incremental.merge_late_readings(sleep.where(early), hr.where(early), table, f"{out}/s")
-    incremental.merge_late_readings(sleep.where(~early), hr.where(~early), table, f"{out}/s")
-    assert_matches_sql(incremental.stored_minutes(spark, table),
-                       reference_sql("all_minute_data_corrected"), small_dir, "two late batches")
+    # Seconds of one minute arrive in different batches.
+    early = F.second("ts") % 2 == 0
+    for batch_id, part in ((1, early), (2, ~early), (1, early)):
+        incremental.merge_late_readings(sleep.where(part), hr.where(part), out, batch_id)
+    assert_matches_sql(incremental.stored_minutes(spark, out),
+                       reference_sql("all_minute_data_corrected"), small_dir, "late batches")
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_weight_log_merge_equals_full_enrichment(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    from pulsegrid.sources import TableSource
     log = TableSource(spark, tables_dir).weight_log_info
     # The test's own arrival split: odd days first, even days later.
     later = F.dayofmonth("ts") % 2 == 0
@@ -135,20 +138,49 @@ def test_weight_log_merge_equals_full_enrichment(spark, request, which):
     assert_matches_sql(result, reference_sql("weight_log_enriched"), tables_dir, "weight merge")
 
 
-def test_weight_log_merge_rewrites_only_touched_buckets(spark, small_dir):
-    from pulsegrid.sources import TableSource
+def test_weight_log_merge_leaves_other_users_alone(spark, small_dir):
+    """A neighbour in the same bucket keeps its stored rows, even wrong ones."""
     log = TableSource(spark, small_dir).weight_log_info.where(F.col("id").isNotNull())
     out = tempfile.mkdtemp(prefix="pulsegrid-wl-")
-    incremental.store_weight_log(log, out)
-    one_user = log.select("id").first()["id"]
-    bucket = log.where(F.col("id") == one_user).select(
-        incremental.user_bucket("id").alias("b")).first()["b"]
-    folders = sorted(os.listdir(f"{out}/enriched"))
-    stamps = {f: os.path.getmtime(os.path.join(out, "enriched", f)) for f in folders}
-    incremental.merge_weight_log(log.where(F.col("id") == one_user).limit(1), out, f"{out}/s")
-    for f in folders:
-        changed = os.path.getmtime(os.path.join(out, "enriched", f)) != stamps[f]
-        assert changed == (f == f"bucket={bucket}"), f
+    incremental.store_weight_log(log, out, buckets=1)
+    marked = spark.read.parquet(f"{out}/enriched").withColumn("bmi", F.lit(-1.0).cast("float"))
+    marked.write.option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{out}/marked")
+    os.rename(f"{out}/enriched", f"{out}/before")
+    os.rename(f"{out}/marked", f"{out}/enriched")
+    user = log.select("id").first()["id"]
+    incremental.merge_weight_log(log.where(F.col("id") == user).limit(1), out, batch_id=1, buckets=1)
+    after = incremental.enriched_weight_log(spark, out)
+    assert after.where((F.col("id") == user) & (F.col("bmi") == -1)).isEmpty()
+    assert after.where((F.col("id") != user) & ~F.col("bmi").eqNullSafe(-1.0)).isEmpty()
+
+
+def test_weight_log_jobs_can_run_again(spark, small_dir):
+    """A second run into the same folder, and a repeated batch, change nothing."""
+    log = TableSource(spark, small_dir).weight_log_info
+    later = F.dayofmonth("ts") % 2 == 0
+    out = tempfile.mkdtemp(prefix="pulsegrid-wl-")
+    for _ in range(2):
+        incremental.weight_log_upsert_of(spark, log.where(~later), log.where(later), out)
+    incremental.merge_weight_log(log.where(later), out, batch_id=1)
+    assert_matches_sql(incremental.enriched_weight_log(spark, out), reference_sql("weight_log_enriched"),
+                       small_dir, "weight log after reruns")
+
+
+def test_full_rewrite_drops_old_partitions(spark):
+    out = tempfile.mkdtemp(prefix="pulsegrid-days-")
+    for day in ("2031-03-02", "2031-03-03"):
+        table = write_table(spark.createDataFrame([(1, day)], "id int, day string"), f"{out}/t", ["day"])
+    assert [r["id"] for r in table.collect()] == [1]
+
+
+def test_half_written_stream_batch_is_replaced(spark):
+    """What a stopped batch left behind is gone once the batch has run again."""
+    table = f"{tempfile.mkdtemp(prefix='pulsegrid-batch-')}/t"
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "id int, v int")
+    write_batch(rows, table, 0)
+    write_batch(rows.where("id = 1").withColumn("v", F.lit(99)), table, 1)
+    write_batch(rows.where("id = 1").withColumn("v", F.lit(11)), table, 1)
+    assert sorted(map(tuple, newest_rows(spark, table, ["id"]).collect())) == [(1, 11), (2, 20)]
 
 
 def test_report_suite_manifest_and_restart(spark, small_dir):

@@ -30,26 +30,26 @@ def _write(lines: list[str]) -> str:
 
 def test_daily_calories_csv(spark):
     # Invented export rows in the daily-calorie layout, with a byte-order mark.
-    path = _write(["﻿Id,ActivityDay,Calories\r\n", "1503960366,4/12/2016,1985\r\n",
-                   "1503960366,12/1/2016,\r\n"])
+    path = _write(["﻿Id,ActivityDay,Calories\r\n", "7000000001,3/9/2031,2210\r\n",
+                   "7000000001,11/2/2031,\r\n"])
     rows = read_daily_calories(spark, path).collect()
-    assert [tuple(r) for r in rows] == [(1503960366, datetime.date(2016, 4, 12), 1985),
-                                        (1503960366, datetime.date(2016, 12, 1), None)]
+    assert [tuple(r) for r in rows] == [(7000000001, datetime.date(2031, 3, 9), 2210),
+                                        (7000000001, datetime.date(2031, 11, 2), None)]
 
 
 def test_sleep_day_and_weight_log_csv(spark):
     # Invented rows: midnight written as 12:00:00 AM, an afternoon weigh-in,
     # an empty fat field and a duplicate sleep record.
     sleep = _write(["Id,SleepDay,TotalSleepRecords,TotalMinutesAsleep,TotalTimeInBed\n",
-                    "1,4/12/2016 12:00:00 AM,1,327,346\n", "1,4/12/2016 12:00:00 AM,1,327,346\n"])
+                    "5,3/9/2031 12:00:00 AM,2,401,433\n", "5,3/9/2031 12:00:00 AM,2,401,433\n"])
     got = [tuple(r) for r in read_sleep_day(spark, sleep).collect()]
-    assert got == [(1, datetime.datetime(2016, 4, 12), 1, 327, 346)] * 2
+    assert got == [(5, datetime.datetime(2031, 3, 9), 2, 401, 433)] * 2
     weight = _write(["Id,Date,WeightKg,WeightPounds,Fat,BMI,IsManualReport,LogId\n",
-                     "2,5/2/2016 3:04:05 PM,52.6,115.96,,22.65,False,1462201445000\n",
-                     "2,5/3/2016 11:59:59 PM,52.5,115.74,22,22.61,True,1462319999000\n"])
+                     "6,3/10/2031 3:04:05 PM,80.0,176.37,,25.1,False,1930921445000\n",
+                     "6,3/11/2031 11:59:59 PM,79.5,175.27,31,24.9,True,1931039999000\n"])
     rows = read_weight_log(spark, weight).collect()
-    assert rows[0]["ts"] == datetime.datetime(2016, 5, 2, 15, 4, 5)
-    assert rows[0]["fat"] is None and rows[1]["fat"] == 22
+    assert rows[0]["ts"] == datetime.datetime(2031, 3, 10, 15, 4, 5)
+    assert rows[0]["fat"] is None and rows[1]["fat"] == 31
     assert rows[0]["is_manual_report"] is False and rows[1]["is_manual_report"] is True
 
 
