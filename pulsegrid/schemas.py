@@ -37,6 +37,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         "id BIGINT, ts TIMESTAMP_NTZ, weight_kg FLOAT, weight_pounds FLOAT, fat INT, "
         "bmi FLOAT, is_manual_report BOOLEAN, log_id BIGINT"),
     "export_lines": _schema("line_id BIGINT, file_name STRING, line_no INT, line STRING"),
+    "user_profiles": _schema("id BIGINT, birth_date DATE, updated_at TIMESTAMP_NTZ"),
 }
 
 # The merged per-minute table.

@@ -11,7 +11,8 @@ import os
 import duckdb
 
 INPUTS = ["heart_rate_seconds", "minute_calories", "minute_intensities", "minute_mets",
-          "minute_steps", "minute_sleep", "daily_activity", "weight_log_info", "export_lines"]
+          "minute_steps", "minute_sleep", "daily_activity", "weight_log_info", "export_lines",
+          "user_profiles"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
