@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -152,11 +153,14 @@ def repeated_runs(tokens: np.ndarray, page: np.ndarray, run: int, pages: int) ->
     return np.cumsum(covered[:n]) > 0
 
 
-def repeated_blocks(pages: list[list[str]], run: int = 3, least: int = 3, share: float = 0.05) -> list[list[bool]]:
+def repeated_blocks(pages: list[list[str]], run: int = 3, long: int = 20, least: int = 3,
+                    share: float = 0.05) -> list[list[bool]]:
     """Which blocks of each page repeated runs of tokens cover for four fifths or more.
 
-    A run counts as repeated on ``least`` pages and a ``share`` of all pages. Every
-    block ends in a mark, so that short entries such as a menu's form runs too.
+    A run counts as repeated on ``least`` pages and a ``share`` of all pages. It has
+    ``long`` tokens; ``run`` are enough for a block that is repeated as a whole, as
+    phrases of a few words recur in any text. Every block ends in a mark, so that
+    short entries such as a menu's form runs too.
     """
     ids: dict[str, int] = {}
     tokens, page, bounds = [], [], []
@@ -170,22 +174,35 @@ def repeated_blocks(pages: list[list[str]], run: int = 3, least: int = 3, share:
         page += [p] * (len(tokens) - len(page))
     if not bounds:
         return [[] for _ in pages]
-    covered = repeated_runs(np.array(tokens), np.array(page), run, max(least, int(np.ceil(share * len(pages)))))
-    upto = np.concatenate([[0], np.cumsum(covered)])
-    repeated = iter([5 * (upto[end] - upto[start]) >= 4 * (end - start) for start, end in bounds])
-    return [[bool(next(repeated)) for _ in texts] for texts in pages]
+    enough = max(least, int(np.ceil(share * len(pages))))
+    holders = Counter(text for texts in pages for text in set(texts))
+    short_runs, long_runs = (np.concatenate([[0], np.cumsum(repeated_runs(np.array(tokens), np.array(page), n, enough))])
+                             for n in (run, long))
+    places = iter(bounds)
+
+    def is_repeated(text: str) -> bool:
+        start, end = next(places)
+        upto = short_runs if holders[text] >= enough else long_runs
+        return bool(5 * (upto[end] - upto[start]) >= 4 * (end - start))
+
+    return [[is_repeated(text) for text in texts] for texts in pages]
 
 
 def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each of some pages of one host."""
-    parsed = [blocks_of(page) for page in pages]
+    """The main text of each of some pages of one host.
+
+    Pages with the same blocks are one page, so that an article stored under several
+    addresses doesn't count as repeated.
+    """
+    contents = [tuple(blocks_of(page)) for page in pages]
+    parsed = list(dict.fromkeys(contents))
     repeated = repeated_blocks([[text for kind, text in blocks if kind != ARTICLE] for blocks in parsed])
-    texts = []
+    texts = {}
     for blocks, seen in zip(parsed, repeated, strict=True):
         boilerplate = iter(seen)
-        texts.append("\n".join([text for kind, text in blocks
-                                if kind == ARTICLE or not next(boilerplate) and kind == OPEN]))
-    return texts
+        texts[blocks] = "\n".join([text for kind, text in blocks
+                                   if kind == ARTICLE or not next(boilerplate) and kind == OPEN])
+    return [texts[blocks] for blocks in contents]
 
 
 def extract(pages: DataFrame, group: int = 400) -> DataFrame:

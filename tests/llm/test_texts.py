@@ -57,6 +57,16 @@ def test_main_text_of_marked_and_plain_pages():
     assert html_text.main_texts(plain) == bodies
 
 
+def test_copies_and_common_phrases_are_no_boilerplate():
+    rng = random.Random(14)
+    bodies = [words(rng, 40) for _ in range(10)] + [words(rng, 40)] * 3
+    plain = [f"<div>Our big menu</div><div>{b}</div><div>All rights kept by us</div>" for b in bodies]
+    assert html_text.main_texts(plain) == bodies
+    phrases = [words(rng, 4) for _ in range(6)]
+    bodies = [" ".join(rng.sample(phrases, 6)) for _ in range(12)]
+    assert html_text.main_texts([f"<p>{b}</p>" for b in bodies]) == bodies
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(0, None, None), (1, "x", ""), (2, "http://a/b", "<p>a < b <p"), (3, "http://a/c", "<!-- x"),
                                    (4, "HTTP://A/d", "<div class=\"a>b")], "page_id long, url string, html string")
