@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import exact_dedup, html_text, mixing, packing, passages, quality, sharding, simhash, toxicity
+from pulsegrid.llm import (
+    alignment,
+    collocation,
+    exact_dedup,
+    html_text,
+    mixing,
+    packing,
+    passages,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from pulsegrid.llm.tables import read_table
 from pulsegrid.llm.token_counts import TokenCounts
 from pulsegrid.llm.tokens import BYTE_BPE, folder
@@ -78,3 +91,22 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, exactly or nearly."""
     return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+# Whole hosts or parts of them, with whether their pages are taken.
+URL_RULES = {"org/": True, "example.org/es/": False, "example.org/en/1": False, "com/fr/": True, "com/de/": False}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL of every web page is allowed or blocked, by rule or by likeness to URLs with one."""
+    return url_filter.judge(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary line up in every document."""
+    return alignment.align_documents(read_table(spark, tables_dir, "documents"), folder())
+
+
+def phrases_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best collocations of every language."""
+    return collocation.collocations(read_table(spark, tables_dir, "documents"))
