@@ -257,5 +257,5 @@ def align_documents(documents: DataFrame, tokenizer_dir: str, part_size: int = 8
     result = T.StructType([id_field])
     for field in T.DataType.fromDDL(f"{counts}, n_best long, count_sum long, groups_sha256 string"):
         result = result.add(field)
-    return (aligned.drop("part_pairs", "part_documents").groupBy("part").cogroup(known.groupBy("part"))
-            .applyInPandas(finished, result))
+    return (aligned.drop("part_pairs", "part_documents").groupBy("part")
+            .cogroup(known.withColumnRenamed("part", "known_part").groupBy("known_part")).applyInPandas(finished, result))

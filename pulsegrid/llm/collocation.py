@@ -8,7 +8,7 @@ are counted inside each chunk once and weighted by its frequency. A phrase that
 words two chunks share belongs to the second one alone.
 
 Only phrases of frequent parts are counted: first the words, then pairs of frequent
-words, then phrases all of whose pairs are frequent. What is frequent travels to the
+words, then three words whose pairs are frequent, then longer phrases of such threes. What is frequent travels to the
 tasks as a bit map of hashes with a fixed largest size. When it fills up, more phrases
 are counted than needed, but none is missed, and the last count compares the phrases themselves.
 
@@ -36,6 +36,7 @@ EVERY = 24  # words from one trigger to the next, on average
 BREAK = b"\n"  # stands between two pieces that no phrase spans
 _PLAIN = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
+STEP = 31  # factor of a word's hash for each word behind it
 BITS = 27  # of the largest bit map's size
 
 
@@ -77,9 +78,9 @@ class Words:
 
     def __init__(self, lang: str, chunks: pd.DataFrame) -> None:
         self.words = (b" \n ".join(chunks["chunk"]) + b" \n").split(b" ")
-        number: dict[bytes, int] = {}
-        self.ids = np.fromiter((number.setdefault(w, len(number)) for w in self.words), np.int64, len(self.words))
-        self.different = list(number)
+        self.different = list(dict.fromkeys(self.words))
+        number = {w: i for i, w in enumerate(self.different)}
+        self.ids = np.fromiter(map(number.__getitem__, self.words), np.int64, len(self.words))
         self.is_break = self.ids == number[BREAK]
         seed = zlib.crc32(lang.encode())
         self.hashes = np.array([zlib.crc32(w, seed) for w in self.different], np.int64)[self.ids]
@@ -90,6 +91,20 @@ class Words:
         for k in range(1, OVERLAP + 1):
             self.weights[ends - k] = 0
 
+    def places(self, words: int, known: list[np.ndarray]) -> np.ndarray:
+        """Where phrases of so many words begin whose parts are frequent.
+
+        ``known`` holds the bit maps of frequent phrases of one word, two words and so on.
+        """
+        may, hashes = ~self.is_break, self.hashes
+        for n in range(1, words + 1):
+            if n > 1:
+                may = may[:-1] & may[1:]
+                hashes = hashes[:-1] * STEP + self.hashes[n - 1:]
+            if n <= len(known):
+                may &= _in_map(known[n - 1], hashes)
+        return np.flatnonzero(may & (self.weights[:len(may)] > 0))
+
 
 def _counted(dictionary: DataFrame, count, schema: str, size: int) -> DataFrame:
     """``count`` applied to the words of about ``size`` characters of one language at a time."""
@@ -148,38 +163,43 @@ def count_phrases(dictionary: DataFrame, least: int, size: int) -> tuple[DataFra
 
     words = stored(_counted(dictionary, single, "lang string, phrase string, f long", size)
                    .groupBy("lang", "phrase").agg(F.sum("f").alias("f")), "corpus-words")
-    frequent = words.where(F.col("f") >= least)
-    known_words = bit_map(frequent.select(F.crc32(F.concat("lang", "phrase").cast("binary")).alias("hash")))
+    frequent = words.where(F.col("f") >= least).select("lang", "phrase", F.lit(1).alias("words"), "f")
+    known = [bit_map(frequent.select(_phrase_hash().alias("hash")))]
 
     def pairs(lang: str, text: Words) -> pd.DataFrame:
-        known = _in_map(known_words, text.hashes) & ~text.is_break
-        at = np.flatnonzero(known[:-1] & known[1:] & (text.weights[:-1] > 0))
-        keys, _, n = _sums(text.hashes[at] << 32 | text.hashes[at + 1], text.weights[at])
-        return pd.DataFrame({"pair": keys, "n": n})
-
-    upper, lower = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
-    known_pairs = bit_map(_counted(dictionary, pairs, "pair long, n long", size).groupBy("pair").agg(F.sum("n").alias("n"))
-                          .where(F.col("n") >= least).select((upper * 31 + lower).alias("hash")))
-
-    def phrases(lang: str, text: Words) -> pd.DataFrame:
-        known = _in_map(known_words, text.hashes) & ~text.is_break
-        both = np.append(known[:-1] & known[1:], False)
-        both[:-1] &= _in_map(known_pairs, text.hashes[:-1] * 31 + text.hashes[1:])
-        at = np.flatnonzero(both & (text.weights > 0))
-        same, rows = text.ids[at], []
-        for n in range(2, LONGEST + 1):
-            # ``same`` numbers the phrases of one word less at these places.
-            keys, first, f = _sums(same * len(text.different) + text.ids[at + n - 1], text.weights[at])
-            rows += [(lang, b" ".join(text.words[i:i + n]).decode(), n, m) for i, m in zip(at[first], f.tolist(), strict=True)]
-            same = np.searchsorted(keys, same * len(text.different) + text.ids[at + n - 1])
-            longer = both[at + n - 1]
-            at, same = at[longer], same[longer]
-        return pd.DataFrame(rows, columns=["lang", "phrase", "words", "f"])
-
-    found = (_counted(dictionary, phrases, "lang string, phrase string, words int, f long", size)
-             .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
-    counts = stored(frequent.select("lang", "phrase", F.lit(1).alias("words"), "f").union(found), "phrase-counts")
-    return counts, words.groupBy("lang").agg(F.sum("f").alias("n"))
+        at = text.places(2, known)
+        keys, _, n = _sums(text.hashes[at] * STEP + text.hashes[at + 1], text.weights[at])
+        return pd.DataFrame({"hash": keys, "n": n})
+
+    known.append(bit_map(stored(_counted(dictionary, pairs, "hash long, n long", size).groupBy("hash")
+                                .agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-pairs")))
+
+    def phrases(*lengths: int) -> DataFrame:
+        def found(lang: str, text: Words) -> pd.DataFrame:
+            rows = []
+            for n in lengths:
+                at = text.places(n, known)
+                same = text.ids[at]
+                for k in range(1, n):
+                    _, first, same = np.unique(same * len(text.different) + text.ids[at + k], return_index=True, return_inverse=True)
+                f = np.zeros(len(first), np.int64)
+                np.add.at(f, same, text.weights[at])
+                rows += [(lang, b" ".join(text.words[i:i + n]).decode(), n, m)
+                         for i, m in zip(at[first].tolist(), f.tolist(), strict=True)]
+            return pd.DataFrame(rows, columns=["lang", "phrase", "words", "f"])
+
+        return stored(_counted(dictionary, found, "lang string, phrase string, words int, f long", size)
+                      .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least), "phrase-counts")
+
+    short = phrases(2, 3)
+    known.append(bit_map(short.where("words = 3").select(_phrase_hash().alias("hash"))))
+    return frequent.union(short).union(phrases(4, 5)), words.groupBy("lang").agg(F.sum("f").alias("n"))
+
+
+def _phrase_hash() -> Column:
+    """The hash of a phrase from those of its words, each with its language in front."""
+    hashes = F.transform(F.split("phrase", " "), lambda w: F.crc32(F.concat("lang", w).cast("binary")))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, h: so_far * STEP + h)
 
 
 def _exact(c: str) -> Column:
