@@ -202,8 +202,10 @@ def _phrase_hash() -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, h: so_far * STEP + h)
 
 
-def _exact(c: str) -> Column:
-    return F.col(c).cast("decimal(20,0)")
+def score(a: str, n: str, left: str, right: str) -> Column:
+    """1000 * a * n / (left * right), rounded down; the products may pass 64 bits."""
+    a, n, left, right = (F.col(c).cast("decimal(20,0)") for c in (a, n, left, right))
+    return F.call_function("div", F.lit(1000) * a * n, left * right)
 
 
 def collocations(documents: DataFrame, least: int = 100, top: int = 2000, size: int = 12_000_000) -> DataFrame:
@@ -222,7 +224,7 @@ def collocations(documents: DataFrame, least: int = 100, top: int = 2000, size:
             .withColumn("rest", F.array_join(F.slice(words, F.col("k") + 1, F.size(words)), " "))
             .join(part.toDF("lang", "first", "l"), ["lang", "first"]).join(part.toDF("lang", "rest", "r"), ["lang", "rest"])
             .join(totals, "lang")
-            .withColumn("score", F.call_function("div", F.lit(1000) * _exact("a") * _exact("n"), _exact("l") * _exact("r"))))
+            .withColumn("score", score("a", "n", "l", "r")))
     lowest = (cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
               .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
     inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), lambda n: F.transform(
