@@ -57,3 +57,24 @@ def rows_per_user(df: DataFrame, user: str, name: str, weight: str | None = None
     n = F.sum(weight) if weight else F.count(F.lit(1))
     counts = df.where(F.col(user).isNotNull()).groupBy(user).agg(n.cast("long").alias(name))
     return df.join(counts, [user], "left")
+
+
+def last_known(df: DataFrame, user: str, bucket: Column, order_cols: list[str], value: str,
+               name: str) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` of the user's rows up to and including this one.
+
+    As in ``previous_row``, rows are ordered inside each (user, ``bucket``) only, and
+    a summary with one row per user and bucket carries values from bucket to bucket.
+    Rows that are equal in ``order_cols`` are in any order.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(user, "_bucket").orderBy(*order_cols)
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = tagged.where(F.col(value).isNotNull())
+    last = known.groupBy(user, "_bucket").agg(F.max_by(value, F.struct(*order_cols)).alias("_last"))
+    before = Window.partitionBy(user).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (tagged.select(user, "_bucket").distinct().join(last, [user, "_bucket"], "left")
+               .withColumn("_earlier", F.last("_last", ignorenulls=True).over(before)).drop("_last"))
+    return (tagged.withColumn("_here", F.last(value, ignorenulls=True).over(upto))
+            .join(earlier, [user, "_bucket"], "left")
+            .withColumn(name, F.coalesce("_here", "_earlier")).drop("_bucket", "_here", "_earlier"))

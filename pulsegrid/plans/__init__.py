@@ -17,8 +17,12 @@ def reference_sql(name: str) -> str:
     """The DuckDB statement describing job ``name``'s result, over views named
     after the input tables.  ``{other}`` in a file stands for the statement of
     the job ``other``, as a subquery."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
-    return re.sub(r"\{([a-z_]+)\}", lambda m: f"({reference_sql(m[1]).rstrip()}\n)", text)
+    return with_statements(resources.files(__name__).joinpath(f"{name}.sql").read_text())
+
+
+def with_statements(text: str) -> str:
+    """``text`` with every ``{job}`` replaced by that job's statement."""
+    return re.sub(r"\{([a-z0-9_]+)\}", lambda m: f"({reference_sql(m[1]).rstrip()}\n)", text)
 
 
 def reference_sql_names() -> list[str]:

@@ -3,9 +3,10 @@ run, late sleep and heart-rate readings merged into the corrected table, and
 later weigh-ins merged into the enriched weight log.
 
 Stored tables are partitioned (by day, or by a hash bucket of the user), and
-every run rewrites only the partitions it touches with a dynamic partition
-overwrite.  A rerun therefore replaces its own output instead of adding to
-it, and a stopped run leaves the previous partitions in place.
+every run rewrites only the partitions it touches.  A rerun therefore replaces its
+own output instead of adding to it.  Merges write new versions of their partitions
+and switch to them last (:mod:`pulsegrid.sources.versions`), so a merge that stops
+at any moment loses nothing and can be repeated.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsegrid.operators.merge import (
     MINUTE_COLUMNS,
@@ -23,9 +25,14 @@ from pulsegrid.operators.merge import (
     minute_state,
 )
 from pulsegrid.plans.weight import ENRICHED_COLUMNS, enrich_weight_log
+from pulsegrid.schemas import MINUTE_TABLE, STORED_WEIGHT_LOG
 from pulsegrid.session import new_run_dir
 from pulsegrid.sources import TableSource
-from pulsegrid.sources.sinks import replace_partitions, write_batch, write_table
+from pulsegrid.sources.sinks import path_exists, write_batch
+from pulsegrid.sources.versions import current_rows, write_version
+
+# The stored corrected minute table, with its partition column.
+MINUTES_BY_DAY = T.StructType([*MINUTE_TABLE.fields, T.StructField("day", T.DateType())])
 
 # Number of hash buckets the stored weight log is partitioned into; a merge
 # rewrites the buckets of the users it touches.
@@ -75,7 +82,8 @@ def all_minute_data_daily_increment(spark: SparkSession, tables_dir: str,
     table = f"{output_dir or new_run_dir(spark, 'all_minute_data_daily')}/table"
     for day in calorie_days(spark, tables_dir):
         build_minute_day(spark, tables_dir, day, table)
-    return spark.read.parquet(table)
+    return spark.read.schema(MINUTES_BY_DAY).parquet(table) if path_exists(spark, table) else (
+        spark.createDataFrame([], MINUTES_BY_DAY))
 
 
 # ---------------------------------------------------------------- late readings
@@ -84,8 +92,13 @@ def store_minute_feeds(calories: DataFrame, intensities: DataFrame, mets: DataFr
                        steps: DataFrame, table_dir: str) -> None:
     """Store the corrected minute table of the four minute feeds, by day."""
     minutes = finish_minutes(minute_state(minute_feed_rows(calories, intensities, mets, steps)))
-    write_table(minutes.withColumn("day", F.to_date("ts")), f"{table_dir}/minutes", ["day"],
-                cluster_by=["id", "ts"])
+    _store_days(minutes, table_dir)
+
+
+def _store_days(minutes: DataFrame, table_dir: str) -> None:
+    """New versions of the days in ``minutes``; each task writes a run of days."""
+    write_version(minutes.withColumn("day", F.to_date("ts")).repartitionByRange("day", "id", "ts"),
+                  f"{table_dir}/minutes", "day")
 
 
 def merge_late_readings(sleep: DataFrame, heart_rate: DataFrame, table_dir: str,
@@ -109,16 +122,14 @@ def merge_late_readings(sleep: DataFrame, heart_rate: DataFrame, table_dir: str,
     readings = (received.where(F.col("day").isin(days)).groupBy("id", "ts", "day")
                 .agg(F.min("_sleep").alias("_sleep"), F.sum("_hr_sum").alias("_hr_sum"),
                      F.sum("_hr_n").alias("_hr_n")))
-    stored = (spark.read.parquet(f"{table_dir}/minutes").where(F.col("day").isin(days))
+    stored = (current_rows(spark, f"{table_dir}/minutes", MINUTES_BY_DAY, [f"day={day}" for day in days])
               .drop("sleep_score", "heart_rate"))
-    merged = finish_minutes(stored.join(readings, ["id", "ts", "day"], "full"))
-    replace_partitions(merged.withColumn("day", F.to_date("ts")), f"{table_dir}/minutes", "day",
-                       f"{table_dir}/staging")
+    _store_days(finish_minutes(stored.join(readings, ["id", "ts", "day"], "full")), table_dir)
 
 
 def stored_minutes(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored minute table."""
-    return spark.read.parquet(f"{table_dir}/minutes").select(*MINUTE_COLUMNS)
+    return current_rows(spark, f"{table_dir}/minutes", MINUTES_BY_DAY).select(*MINUTE_COLUMNS)
 
 
 def all_minute_data_late_merge(spark: SparkSession, tables_dir: str,
@@ -146,10 +157,9 @@ def _enriched_with_bucket(log: DataFrame, buckets: int) -> DataFrame:
 
 
 def store_weight_log(log: DataFrame, table_dir: str, buckets: int = USER_BUCKETS) -> None:
-    """Store weigh-ins as batch 0 and their enrichment by user bucket; what the
-    folder held before is replaced."""
-    write_table(log.withColumn("batch_id", F.lit(0)), f"{table_dir}/weigh_ins", ["batch_id"])
-    write_table(_enriched_with_bucket(log, buckets), f"{table_dir}/enriched", ["bucket"])
+    """Store weigh-ins as batch 0 and their enrichment by user bucket."""
+    write_batch(log, f"{table_dir}/weigh_ins", 0)
+    write_version(_enriched_with_bucket(log, buckets), f"{table_dir}/enriched", "bucket")
 
 
 def merge_weight_log(batch: DataFrame, table_dir: str, batch_id: int,
@@ -163,22 +173,21 @@ def merge_weight_log(batch: DataFrame, table_dir: str, batch_id: int,
     """
     spark = batch.sparkSession
     write_batch(batch, f"{table_dir}/weigh_ins", batch_id)
-    received = spark.read.parquet(f"{table_dir}/weigh_ins")
+    received = spark.read.schema(batch.schema).parquet(f"{table_dir}/weigh_ins")
     users = received.where(F.col("batch_id") == batch_id).select(F.col("id").alias("_user")).distinct()
     touched = [r[0] for r in users.select(user_bucket("_user", buckets)).distinct().collect()]
     if not touched:
         return
     same = F.col("id").eqNullSafe(F.col("_user"))
     history = received.join(users, same, "left_semi").select(*batch.columns)
-    stored = spark.read.parquet(f"{table_dir}/enriched").where(F.col("bucket").isin(touched))
-    replace_partitions(stored.join(users, same, "left_anti")
-                       .unionByName(_enriched_with_bucket(history, buckets)),
-                       f"{table_dir}/enriched", "bucket", f"{table_dir}/staging")
+    stored = current_rows(spark, f"{table_dir}/enriched", STORED_WEIGHT_LOG, [f"bucket={b}" for b in touched])
+    write_version(stored.join(users, same, "left_anti").unionByName(_enriched_with_bucket(history, buckets)),
+                  f"{table_dir}/enriched", "bucket")
 
 
 def enriched_weight_log(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored enriched weight log."""
-    return spark.read.parquet(f"{table_dir}/enriched").select(*ENRICHED_COLUMNS)
+    return current_rows(spark, f"{table_dir}/enriched", STORED_WEIGHT_LOG).select(*ENRICHED_COLUMNS)
 
 
 def weight_log_upsert_of(spark: SparkSession, first_load: DataFrame, batch: DataFrame,

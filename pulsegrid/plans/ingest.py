@@ -3,13 +3,17 @@ and reconciliation with the daily activity table."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.duplicates import with_copies
+from pulsegrid.schemas import DAILY_TABLE
 from pulsegrid.session import new_run_dir
 from pulsegrid.sources import TableSource
-from pulsegrid.sources.export_lines import EXPORT_KINDS, judge_lines, rejected_lines
+from pulsegrid.sources.declared import filled_table
+from pulsegrid.sources.export_lines import EXPORT_KINDS, judge_lines, read_export_files, rejected_lines
 from pulsegrid.sources.sinks import write_table
 
 
@@ -31,6 +35,50 @@ def ingest_kind(lines: DataFrame, kind_name: str, output_dir: str) -> DataFrame:
                        f"{output_dir}/{kind_name}")
 
 
+def daily_figures(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Every record of the export files as a row of one wide layout, and every rejected line.
+
+    Each kind of file fills its own columns: calories, steps, minutes_asleep and
+    minutes_in_bed, or weighed (the weigh-in's time, log id and pounds).
+    """
+    day_and_values = {
+        "daily_calories": ("activity_day", {"calories": F.col("calories")}),
+        "daily_steps": ("activity_day", {"steps": F.col("step_total")}),
+        "sleep_day": ("sleep_day", {"minutes_asleep": F.col("total_minutes_asleep"),
+                                    "minutes_in_bed": F.col("total_time_in_bed")}),
+        "weight_log": ("ts", {"weighed": F.when(F.col("weight_pounds").isNotNull(),
+                                                F.struct("ts", "log_id", "weight_pounds"))}),
+    }
+    parts = []
+    for name, (time, values) in day_and_values.items():
+        kind = EXPORT_KINDS[name]
+        judged = judge_lines(read_export_files(spark, files_dir, kind), kind).where("status <> 'skipped'")
+        rejected = F.col("status") == "rejected"
+        parts.append(judged.select(
+            "status", F.when(rejected, F.col("file_name")).alias("file_name"), "reason",
+            F.when(rejected, F.col("line")).alias("line"), "id", F.to_date(time).alias("day"),
+            *[value.alias(column) for column, value in values.items()]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def daily_table_from_files(spark: SparkSession, files_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One typed table with a row per user and day from all CSV export files below a folder.
+
+    Takes the largest figure of a day's records, and the weight of its latest
+    weigh-in, so files may come in any order and more than once. Lines that are
+    no records go to ``<output_dir>/quarantine`` with their file's name. Every line is
+    parsed once.
+    """
+    out = output_dir or new_run_dir(spark, "daily_table_from_csv_files")
+    lines = write_table(daily_figures(spark, files_dir), f"{out}/lines", ["status"])
+    write_table(lines.where("status = 'rejected'").select("file_name", "reason", "line"), f"{out}/quarantine")
+    figures = ["calories", "steps", "minutes_asleep", "minutes_in_bed"]
+    days = (lines.where("status = 'valid'").groupBy("id", "day")
+            .agg(*[F.max(c).alias(c) for c in figures], F.max("weighed").alias("weighed"))
+            .select("id", "day", *figures, "weighed.weight_pounds"))
+    return filled_table(days, DAILY_TABLE, f"{out}/daily")
+
+
 def _ingest(spark: SparkSession, tables_dir: str, kind_name: str,
             output_dir: str | None) -> DataFrame:
     out = output_dir or new_run_dir(spark, f"ingest_{kind_name}")

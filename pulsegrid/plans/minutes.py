@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pulsegrid.functions import minute_key, minute_key_12h
 from pulsegrid.operators.downsample import heart_rate_per_minute_12h, heart_rate_per_minute_24h
 from pulsegrid.operators.merge import merge_minutes_corrected, merge_minutes_reference
+from pulsegrid.schemas import MINUTE_TABLE
 from pulsegrid.session import new_run_dir
 from pulsegrid.sources import TableSource
+from pulsegrid.sources.declared import filled_table
 from pulsegrid.sources.sinks import write_csv, write_table
 
 
@@ -40,12 +42,12 @@ def all_minute_data(spark: SparkSession, tables_dir: str,
                     output_dir: str | None = None) -> DataFrame:
     """Attach intensity, METs, sleep, steps and heart rate to every calorie minute.
 
-    Stores the eight-column table (NULL ids already removed) as Parquet and
-    exports it as CSV with a header, sorted by id then ts; returns the stored
-    table.
+    Fills the declared eight-column table (NULL ids already removed) by column
+    position and exports it as CSV with a header, sorted by id then ts; returns the
+    stored table.
     """
     out = output_dir or new_run_dir(spark, "all_minute_data")
-    stored = write_table(minute_table(spark, tables_dir), f"{out}/table")
+    stored = filled_table(minute_table(spark, tables_dir), MINUTE_TABLE, f"{out}/table")
     write_csv(stored.orderBy("id", "ts"), f"{out}/csv")
     return stored
 

@@ -37,6 +37,9 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         "id BIGINT, ts TIMESTAMP_NTZ, weight_kg FLOAT, weight_pounds FLOAT, fat INT, "
         "bmi FLOAT, is_manual_report BOOLEAN, log_id BIGINT"),
     "export_lines": _schema("line_id BIGINT, file_name STRING, line_no INT, line STRING"),
+    "daily_activity_syncs": _schema(
+        "sync_id BIGINT, synced_at TIMESTAMP_NTZ, id BIGINT, activity_date DATE, total_steps INT, "
+        "active_minutes INT, calories INT, is_deleted BOOLEAN"),
     "user_profiles": _schema("id BIGINT, birth_date DATE, updated_at TIMESTAMP_NTZ"),
 }
 
@@ -45,10 +48,25 @@ MINUTE_TABLE = _schema(
     "id BIGINT, ts TIMESTAMP_NTZ, calories DOUBLE, intensity SMALLINT, mets SMALLINT, "
     "sleep_score SMALLINT, num_of_steps SMALLINT, heart_rate DOUBLE")
 
-# The enriched weight log.
-ENRICHED_WEIGHT_LOG = _schema(
+# The enriched weight log as stored by user bucket.
+STORED_WEIGHT_LOG = _schema(
     "id BIGINT, ts TIMESTAMP_NTZ, weight_pounds FLOAT, bmi FLOAT, is_manual_report BOOLEAN, "
-    "number_of_logs SMALLINT, weight_loss_pounds DOUBLE")
+    "number_of_logs SMALLINT, weight_loss_pounds DOUBLE, log_id BIGINT, bucket INT")
+
+# One row per user and day, filled from the CSV export files.
+DAILY_TABLE = _schema(
+    "id BIGINT, day DATE, calories INT, steps INT, minutes_asleep INT, minutes_in_bed INT, "
+    "weight_pounds FLOAT")
+
+# Versions of users' daily figures and the time they were valid.
+DAILY_HISTORY = _schema(
+    "id BIGINT, activity_date DATE, total_steps INT, active_minutes INT, calories INT, "
+    "valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ")
+
+# One row per sleep.
+SLEEP_REPORTS = _schema(
+    "id BIGINT, first_minute TIMESTAMP_NTZ, last_minute TIMESTAMP_NTZ, minutes BIGINT, "
+    "asleep_minutes BIGINT, minutes_to_sleep BIGINT, longest_sleep_minutes BIGINT, awakenings BIGINT")
 
 # Column labels of the original dashboard tables, in output order, for exports
 # that must keep the names the dashboard expects.

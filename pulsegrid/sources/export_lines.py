@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Parsers return (is_valid, value) for one text field.
@@ -124,12 +124,16 @@ EXPORT_KINDS = {
 }
 
 
-def kind_of(file_name: Column) -> Column:
-    """The export kind of a file, by the end of its name (NULL for others)."""
-    out = F.lit(None).cast("string")
-    for kind in EXPORT_KINDS.values():
-        out = F.when(file_name.endswith(kind.suffix), F.lit(kind.name)).otherwise(out)
-    return out
+def read_export_files(spark: SparkSession, folder: str, kind: ExportKind) -> DataFrame:
+    """file_name and line of the files of one kind, at any depth below ``folder``.
+
+    A file may also be a folder of that name with parts in it, as Spark writes it. Only
+    files of the kind are opened. Lines end at a line feed; ``clean_line`` takes care of the rest.
+    """
+    path = F.col("_metadata.file_path")
+    return (spark.read.schema("line string").option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+            .where(path.contains(kind.suffix))
+            .select(F.regexp_replace(path, r"/part-[^/]*$", "").alias("file_name"), "line"))
 
 
 def clean_line(line: Column) -> Column:
@@ -142,7 +146,9 @@ def clean_line(line: Column) -> Column:
 
 def judge_lines(lines: DataFrame, kind: ExportKind) -> DataFrame:
     """Lines of one export kind with ``status`` (skipped, valid or rejected),
-    ``reason`` for rejected lines and the typed fields of valid ones."""
+    ``reason`` for rejected lines and the typed fields of valid ones.
+
+    ``lines`` has the columns file_name and line, and may have more."""
     mine = lines.where(F.col("file_name").endswith(kind.suffix))
     cleaned = clean_line(F.col("line"))
     fields = F.split(cleaned, ",", -1)
@@ -162,7 +168,7 @@ def judge_lines(lines: DataFrame, kind: ExportKind) -> DataFrame:
                     F.when(~right_count, "field_count").otherwise("bad_value"))
     typed = [F.when(all_ok & ~skipped, v).alias(name)
              for v, (name, _) in zip(values, kind.fields)]
-    return mine.select("line_id", "file_name", "line_no", "line",
+    return mine.select(*lines.columns,
                        F.lit(kind.name).alias("kind"), status.alias("status"),
                        reason.alias("reason"), *typed)
 

@@ -32,7 +32,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With its known schema, a table without rows or files can be read too.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, labels: list[str] | None = None) -> None:
@@ -94,30 +95,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same call."""
-    fs, hpath, _ = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
-def replace_partitions(df: DataFrame, table_path: str, partition_col: str,
-                       staging_root: str) -> None:
-    """Overwrite the partitions of ``table_path`` present in ``df``; other
-    partitions stay as stored.
-
-    ``df`` is first written to a staging folder, because it is usually
-    derived from the partitions it replaces and Spark cannot overwrite a path
-    it is reading.  The dynamic overwrite then swaps in only the touched
-    partitions.
-    """
-    spark = df.sparkSession
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (spark.read.schema(df.schema).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
-    _remove_own(spark, staging)
-
-
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one stream batch's rows as partition ``batch_id`` of a table.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.plans.incremental import USER_BUCKETS, user_bucket
 from pulsegrid.plans.weight import ENRICHED_COLUMNS, enrich_weight_log
-from pulsegrid.schemas import INPUT_SCHEMAS
+from pulsegrid.schemas import INPUT_SCHEMAS, STORED_WEIGHT_LOG
 from pulsegrid.session import new_run_dir
-from pulsegrid.sources.sinks import replace_partitions
+from pulsegrid.sources.versions import current_rows, write_version
 from pulsegrid.streaming.sources import run_until_caught_up, stream_table
 
 
@@ -36,14 +36,14 @@ def weight_log_change_stream(spark: SparkSession, tables_dir: str,
                 return
             (rows.write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{received}/batch_id={batch_id}"))
-            history = (spark.read.parquet(received)
+            history = (spark.read.schema(rows.schema.add("batch_id", "long")).parquet(received)
                        .where(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
                        .select(*schema.fieldNames()))
             enriched = enrich_weight_log(history).withColumn("bucket", user_bucket("id", buckets))
-            replace_partitions(enriched, f"{out}/table", "bucket", f"{out}/staging")
+            write_version(enriched, f"{out}/table", "bucket")
         finally:
             rows.unpersist()
 
     weigh_ins = stream_table(spark, tables_dir, "weight_log_info", max_files_per_trigger)
     run_until_caught_up(weigh_ins.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table").select(*ENRICHED_COLUMNS)
+    return current_rows(spark, f"{out}/table", STORED_WEIGHT_LOG).select(*ENRICHED_COLUMNS)

@@ -12,6 +12,7 @@ import duckdb
 
 INPUTS = ["heart_rate_seconds", "minute_calories", "minute_intensities", "minute_mets",
           "minute_steps", "minute_sleep", "daily_activity", "weight_log_info", "export_lines",
+          "daily_activity_syncs",
           "user_profiles"]
 
 

@@ -13,9 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.plans import incremental, reference_sql, suite
+from pulsegrid.schemas import STORED_WEIGHT_LOG
 from pulsegrid.sources import TableSource
 from pulsegrid.sources.sinks import newest_rows, write_batch, write_table
-from pulsegrid.streaming import exports, minutes as stream_minutes, weight as stream_weight
+from pulsegrid.sources.versions import current_rows, write_version
+from pulsegrid.streaming import exports, minutes as stream_minutes, sleep, weight as stream_weight
 from tests.compare import assert_matches_sql, assert_same_rows, duck_rows
 
 TABLES = ["heart_rate_seconds", "minute_calories", "minute_intensities", "minute_mets",
@@ -56,6 +58,7 @@ STREAMS = [
     ("weight_log_change_stream", stream_weight.weight_log_change_stream, "weight_log_enriched"),
     ("export_lines_stream_ingest", exports.export_lines_stream_ingest,
      "export_lines_stream_ingest"),
+    ("sleep_reports_stream", sleep.sleep_reports_stream, "sleep_reports_stream"),
 ]
 
 
@@ -143,10 +146,8 @@ def test_weight_log_merge_leaves_other_users_alone(spark, small_dir):
     log = TableSource(spark, small_dir).weight_log_info.where(F.col("id").isNotNull())
     out = tempfile.mkdtemp(prefix="pulsegrid-wl-")
     incremental.store_weight_log(log, out, buckets=1)
-    marked = spark.read.parquet(f"{out}/enriched").withColumn("bmi", F.lit(-1.0).cast("float"))
-    marked.write.option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{out}/marked")
-    os.rename(f"{out}/enriched", f"{out}/before")
-    os.rename(f"{out}/marked", f"{out}/enriched")
+    stored = current_rows(spark, f"{out}/enriched", STORED_WEIGHT_LOG)
+    write_version(stored.withColumn("bmi", F.lit(-1.0).cast("float")), f"{out}/enriched", "bucket")
     user = log.select("id").first()["id"]
     incremental.merge_weight_log(log.where(F.col("id") == user).limit(1), out, batch_id=1, buckets=1)
     after = incremental.enriched_weight_log(spark, out)
@@ -166,6 +167,42 @@ def test_weight_log_jobs_can_run_again(spark, small_dir):
                        small_dir, "weight log after reruns")
 
 
+class Stopped(Exception):
+    """Stands for a job that ends in the middle of a merge."""
+
+
+@pytest.mark.parametrize("moment", ["before the new version is written", "before it takes over"])
+def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, small_dir, monkeypatch, moment):
+    src = TableSource(spark, small_dir)
+    log, later = src.weight_log_info, F.dayofmonth("ts") % 2 == 0
+    weights, minutes = (tempfile.mkdtemp(prefix="pulsegrid-stop-") for _ in range(2))
+    incremental.store_weight_log(log.where(~later), weights, buckets=2)
+    incremental.store_minute_feeds(src.minute_calories, src.minute_intensities, src.minute_mets, src.minute_steps, minutes)
+
+    def merge():
+        incremental.merge_weight_log(log.where(later), weights, batch_id=1, buckets=2)
+
+    def merge_minutes():
+        incremental.merge_late_readings(src.minute_sleep, src.heart_rate_seconds, minutes, batch_id=1)
+
+    def stop(rows, path, partition_by):
+        if moment == "before it takes over":
+            rows.write.partitionBy(partition_by).parquet(f"{path}/_staging-of-a-stopped-merge")
+        raise Stopped
+
+    states = [sorted(incremental.enriched_weight_log(spark, weights).collect(), key=str), incremental.stored_minutes(spark, minutes).count()]
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "write_version", stop)
+        for job in (merge, merge_minutes):
+            with pytest.raises(Stopped):
+                job()
+    assert states == [sorted(incremental.enriched_weight_log(spark, weights).collect(), key=str), incremental.stored_minutes(spark, minutes).count()]
+    merge()
+    merge_minutes()
+    assert_matches_sql(incremental.enriched_weight_log(spark, weights), reference_sql("weight_log_enriched"), small_dir, moment)
+    assert_matches_sql(incremental.stored_minutes(spark, minutes), reference_sql("all_minute_data_corrected"), small_dir, moment)
+
+
 def test_full_rewrite_drops_old_partitions(spark):
     out = tempfile.mkdtemp(prefix="pulsegrid-days-")
     for day in ("2031-03-02", "2031-03-03"):
