@@ -10,12 +10,15 @@ rare it is.
 
 A host's pages are dealt into random groups of about ``group`` pages with a stream
 each, so a host with a third of all pages is no task of its own. Menus and notices
-repeat in every group.
+repeat in every group. The groups follow from the pages alone, not from how the table is
+partitioned.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by line breaks. A null or empty page has the empty text.
 Broken markup never fails: an unclosed tag is closed with its parent, and a
-page that ends early ends there. Pages without a URL share the host "".
+page that ends early ends there. Time grows with a page's length, however many tags stay
+open. Pages without a URL share the host "". Repeated rows each get their text, and
+count once as boilerplate. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -78,6 +80,8 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
     blocks: list[tuple[str, str]] = []
     pieces: list[tuple[str, str]] = []
     stack: list[tuple[str, str]] = [("", OPEN)]
+    is_open: Counter[str] = Counter()
+    breaks: list[int] = []  # places of block elements in the stack
 
     def end_block() -> None:
         # An advert inside a sentence is a block of its own and doesn't split the sentence.
@@ -86,6 +90,12 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
                 blocks.append((kind, " ".join(words)))
         pieces.clear()
 
+    def close_from(depth: int) -> None:
+        is_open.subtract(tag for tag, _ in stack[depth:])
+        del stack[depth:]
+        while breaks and breaks[-1] >= depth:
+            breaks.pop()
+
     at = 0
     while found := MARKUP.search(page, at):
         pieces.append((stack[-1][1], page[at:found.start()]))
@@ -97,35 +107,29 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
         if tag in BREAKS:
             end_block()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), len(stack))
-            del stack[depth:]
+            if is_open[tag] > 0:
+                close_from(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
         elif tag in RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
         elif tag and tag not in VOID:
-            if tag in BREAKS:
-                _close_paragraph(stack, tag)
+            # A new block ends an open paragraph, and a new list item the one before.
+            if tag in BREAKS and breaks and (stack[breaks[-1]][0] == "p" or stack[breaks[-1]][0] == "li" == tag):
+                close_from(breaks[-1])
             kind = stack[-1][1]
             if kind != SIDELINE and _is_side(tag, attributes, kind == ARTICLE):
                 kind = SIDELINE
             elif kind == OPEN and tag in ("article", "main"):
                 kind = ARTICLE
+            if tag in BREAKS:
+                breaks.append(len(stack))
+            is_open[tag] += 1
             stack.append((tag, kind))
     pieces.append((stack[-1][1], page[at:]))
     end_block()
     return blocks
 
 
-def _close_paragraph(stack: list[tuple[str, str]], tag: str) -> None:
-    """A new block ends an open paragraph, and a new list item the one before."""
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i][0] == "p" or stack[i][0] == "li" == tag:
-            del stack[i:]
-            return
-        if stack[i][0] in BREAKS:
-            return
-
-
 def repeated_runs(tokens: np.ndarray, page: np.ndarray, run: int, pages: int) -> np.ndarray:
     """Which tokens lie in a run of ``run`` tokens that ``pages`` pages or more share.
 
@@ -137,7 +141,7 @@ def repeated_runs(tokens: np.ndarray, page: np.ndarray, run: int, pages: int) ->
     while known < run:
         step = min(known, run - known)
         after = np.full(n, -1, np.int64)
-        after[:n - step] = rank[step:]
+        after[:max(n - step, 0)] = rank[step:]
         rank = np.unique(rank * (n + 1) + after + 1, return_inverse=True)[1].astype(np.int64)
         known += step
     suffixes = np.lexsort((page, rank))
@@ -206,34 +210,14 @@ def main_texts(pages: list[str]) -> list[str]:
 
 
 def extract(pages: DataFrame, group: int = 400) -> DataFrame:
-    """One row per page: page_id, url, text and n_chars.
-
-    Pages are put in the order of their host and a hash, and cut into ranges: a
-    range holds some whole hosts or a random part of a large one.
-    """
+    """One row per page: page_id, url, text and n_chars."""
 
-    def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            # The last host may go on in the next batch.
-            whole = held["host"] != held["host"].iloc[-1]
-            if whole.any() or len(held) >= group:
-                done, held = (held, None) if not whole.any() else (held[whole], held[~whole])
-                yield from texts_of(done)
-        if held is not None:
-            yield from texts_of(held)
-
-    def texts_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        for _, same_host in rows.groupby("host", sort=False):
-            parts = max(1, round(len(same_host) / group))
-            for part in np.array_split(np.arange(len(same_host)), parts):
-                some = same_host.iloc[part]
-                yield some[["page_id", "url"]].assign(text=main_texts(some["html"].tolist()))
+    def extracted(key: tuple, some: pd.DataFrame) -> pd.DataFrame:
+        return some[["page_id", "url"]].assign(text=main_texts(some["html"].tolist()))
 
     host = F.lower(F.regexp_extract(filled("url"), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
-    ranged = (pages.select("page_id", "url", filled("html").alias("html"), host.alias("host"))
-              .withColumn("turn", F.xxhash64("page_id")).repartitionByRange("host", "turn")
-              .sortWithinPartitions("host", "turn").drop("turn"))
+    hosted = pages.select("page_id", "url", filled("html").alias("html"), host.alias("host"))
+    groups = hosted.groupBy("host").agg(F.ceil(F.count("*") / group).alias("groups"))
+    dealt = hosted.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups"))
     kinds = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType())])
-    return ranged.mapInPandas(extracted, kinds).withColumn("n_chars", F.length("text").cast("long"))
+    return dealt.groupBy("host", "part").applyInPandas(extracted, kinds).withColumn("n_chars", F.length("text").cast("long"))

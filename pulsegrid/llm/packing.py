@@ -8,7 +8,8 @@ sequences are then taken apart to fill the gaps of the others, and what is left
 of a group ends in sequences of power-of-two lengths, which need no padding.
 
 A null text is an empty one and consists of the end token. Repeated rows are
-packed as often as they occur. An empty table gives an empty result. A long
+packed as often as they occur. The string of a special token stands for that token. The
+order of the rows changes nothing. An empty table gives an empty result. A long
 document spreads over many groups; memory is bounded by one text and one group.
 """
 
@@ -108,7 +109,7 @@ def cut(documents: DataFrame, tokenizer_dir: str, room: int) -> DataFrame:
     """Pieces of at most ``room`` tokens. Those with room to spare carry their ids."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_bpe(tokenizer_dir).encode
+        encode = byte_bpe(tokenizer_dir, marks=True).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -133,6 +134,7 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str, room: int = 1024, g
 
     def packed(key: tuple, batch: pd.DataFrame) -> pd.DataFrame:
         rows = []
+        batch = batch.sort_values(["doc_id", "start", "ids_crc32"])
         columns = [batch[c].tolist() for c in names] + [batch["ids"].tolist()]
         for number, parts in enumerate(pack(columns[2], room)):
             offset = 0
@@ -146,7 +148,7 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str, room: int = 1024, g
 
     fields = _piece_fields(documents)
     names = [f.name for f in fields]
-    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)), F.lit(groups)).alias("group")
+    dealt = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", F.lit(seed)), F.lit(groups)).alias("group")
     return pieces.select("*", dealt).groupBy("group").applyInPandas(
         packed, T.StructType([*fields, T.StructField("sequence_id", T.LongType()),
                               T.StructField("offset", T.LongType())]))

@@ -38,24 +38,28 @@ class ByteBpe:
     ``tokenizers`` defines the ids. ``tiktoken`` gives the same ids from the same
     vocabulary several times faster and takes the texts whose characters both
     libraries are sure to classify alike.
+
+    ``marks`` says whether the string of a special token, such as ``<|endoftext|>``, stands for
+    that token in a text; otherwise it is ordinary text.
     """
 
-    def __init__(self, where: str) -> None:
+    def __init__(self, where: str, marks: bool) -> None:
         self.exact = Tokenizer.from_file(str(Path(where, f"{BYTE_BPE}.json")))
-        self.exact.encode_special_tokens = True
+        self.exact.encode_special_tokens = not marks
+        self.marks = [token.content for token in self.exact.get_added_tokens_decoder().values()] if marks else []
         with open(Path(where, f"{BYTE_BPE}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding(BYTE_BPE, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if _SETTLED.fullmatch(text):
+        if _SETTLED.fullmatch(text) and not any(mark in text for mark in self.marks):
             return self.fast.encode_ordinary(text)
         return self.exact.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(where: str) -> ByteBpe:
-    return ByteBpe(where)
+def byte_bpe(where: str, marks: bool = False) -> ByteBpe:
+    return ByteBpe(where, marks)
 
 
 @lru_cache(maxsize=2)

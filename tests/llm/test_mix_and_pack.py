@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import os
 import random
 import tempfile
 import zlib
@@ -11,10 +12,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pulsegrid.llm import mixing, packing, sharding
 from pulsegrid.llm.token_counts import TokenCounts
-from pulsegrid.llm.tokens import BYTE_BPE, byte_bpe, folder
+from pulsegrid.llm.tokens import BYTE_BPE, folder
 from tests.llm.test_duplicates import documents, words
 
 
@@ -96,12 +98,16 @@ def test_pack_keeps_every_token_once():
 def test_packed_pieces_round_trip(spark):
     rng = random.Random(9)
     texts = [None, "", "<|endoftext|>", "漢字 and ελληνικά", words(rng, 2000)] + [words(rng, rng.randint(1, 300)) for _ in range(60)]
+    fresh = Tokenizer.from_file(os.path.join(folder(), f"{BYTE_BPE}.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in packing.pack_documents(documents(spark, texts), folder()).collect():
+    packed = packing.pack_documents(documents(spark, texts), folder()).collect()
+    shuffled = documents(spark, texts).repartition(7).orderBy(F.desc("doc_id"))
+    assert sorted(packed) == sorted(packing.pack_documents(shuffled, folder()).collect())
+    for r in packed:
         pieces[r["doc_id"]].append(r)
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
     for i, text in enumerate(texts):
-        ids = np.array([*byte_bpe(folder()).exact.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        ids = np.array([*fresh.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         at = 0
         for r in sorted(pieces[i], key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import corpus_pipeline
 from pulsegrid.llm import html_text, quality, toxicity
@@ -78,3 +79,30 @@ def test_odd_pages(spark):
 def test_pipeline_on_odd_tables(spark, odd_dir):
     pieces = corpus_pipeline.run(spark, odd_dir)
     assert pieces.where("length between 1 and 1024").count() == pieces.count() > 100
+
+
+def plain_pages(spark, n, size, partitions):
+    """Invented pages of one host without landmarks: a menu, a text and a footer each."""
+    rng = random.Random(14)
+    rows = [(i, "http://one.host/", f"<div>Our big menu</div><div>{words(rng, size)}</div><div>All rights kept</div>") for i in range(n)]
+    return spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+
+
+def test_texts_do_not_depend_on_partitions(spark):
+    one, many = ({r["page_id"]: r["text"] for r in html_text.extract(plain_pages(spark, 60, 30, n), group=20).collect()} for n in (1, 50))
+    assert one == many and len(one) == 60
+    assert all(len(text.split()) == 30 for text in one.values())
+
+
+def test_pages_of_any_size_alone_on_a_host():
+    for n in range(31):
+        text = " ".join(["word"] * n)
+        assert html_text.main_texts([f"<nav>Home</nav><article><p>{text}</p></article>"]) == [text]
+        assert html_text.main_texts([f"<div>{text}</div>"]) == [text]
+
+
+def test_unclosed_tags_take_no_time():
+    start = time.monotonic()
+    for piece in ("<b>x</i>", "<div>x</p>", "<b><div>x</div>"):
+        assert len(html_text.main_texts([piece * 100_000])[0]) >= 100_000
+    assert time.monotonic() - start < 60
