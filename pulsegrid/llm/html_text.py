@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsegrid.llm.tables import filled
+from pulsegrid.llm.tables import filled, stored
 
 MARKUP = re.compile(r"<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                     r"|<(/?)([a-zA-Z][\w:-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.DOTALL)
@@ -55,6 +55,7 @@ SIDE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert
         "pager", "pagination", "popup", "promo", "recommended", "related", "replies", "reply", "search", "share",
         "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 PAGE_HEAD = {"header", "masthead"}
+SHORT_LIST = 100_000  # hosts
 ARTICLE, OPEN, SIDELINE = "article", "open", "side"
 
 
@@ -217,7 +218,10 @@ def extract(pages: DataFrame, group: int = 400) -> DataFrame:
 
     host = F.lower(F.regexp_extract(filled("url"), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     hosted = pages.select("page_id", "url", filled("html").alias("html"), host.alias("host"))
-    groups = hosted.groupBy("host").agg(F.ceil(F.count("*") / group).alias("groups"))
-    dealt = hosted.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups"))
+    large = stored(hosted.groupBy("host").agg(F.ceil(F.count("*") / group).alias("groups")).where("groups > 1"), "large-hosts")
+    # Pages need not move to their host's number of groups while the list of large hosts is short.
+    groups = F.broadcast(large) if large.count() <= SHORT_LIST else large
+    part = F.coalesce(F.pmod(F.xxhash64("page_id", "url"), "groups"), F.lit(0))
+    dealt = hosted.join(groups, "host", "left").withColumn("place", F.concat_ws(" ", part, "host")).drop("host", "groups")
     kinds = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType())])
-    return dealt.groupBy("host", "part").applyInPandas(extracted, kinds).withColumn("n_chars", F.length("text").cast("long"))
+    return dealt.groupBy("place").applyInPandas(extracted, kinds).withColumn("n_chars", F.length("text").cast("long"))
