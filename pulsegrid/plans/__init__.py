@@ -22,7 +22,7 @@ def reference_sql(name: str) -> str:
 
 def with_statements(text: str) -> str:
     """``text`` with every ``{job}`` replaced by that job's statement."""
-    return re.sub(r"\{([a-z0-9_]+)\}", lambda m: f"({reference_sql(m[1]).rstrip()}\n)", text)
+    return re.sub(r"\{([a-z][a-z0-9_]*)\}", lambda m: f"({reference_sql(m[1]).rstrip()}\n)", text)
 
 
 def reference_sql_names() -> list[str]:
