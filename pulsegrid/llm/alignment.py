@@ -209,7 +209,7 @@ def align_part(texts: list[str], where: str) -> tuple[pd.DataFrame, np.ndarray,
     return frame, pairs, np.bincount(pair, minlength=len(pairs))
 
 
-def align_documents(documents: DataFrame, tokenizer_dir: str, part_size: int = 8_000_000) -> DataFrame:
+def align_documents(documents: DataFrame, tokenizer_dir: str, part_size: int = 3_000_000) -> DataFrame:
     """One row per document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
 
     A pair's count is the number of documents that link it. ``n_best`` are the links whose count no
