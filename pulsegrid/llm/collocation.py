@@ -25,6 +25,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,17 +78,20 @@ class Words:
     """The words of some chunks of one language, one after the other, with a BREAK after each chunk."""
 
     def __init__(self, lang: str, chunks: pd.DataFrame) -> None:
-        self.words = (b" \n ".join(chunks["chunk"]) + b" \n").split(b" ")
-        self.different = list(dict.fromkeys(self.words))
-        number = {w: i for i, w in enumerate(self.different)}
-        self.ids = np.fromiter(map(number.__getitem__, self.words), np.int64, len(self.words))
-        self.is_break = self.ids == number[BREAK]
+        self.text = b" \n ".join([*chunks["chunk"], b""])
+        # Each word reaches to the next one's start, with the blank between them.
+        self.starts = np.append(0, np.flatnonzero(np.frombuffer(self.text, np.uint8) == ord(" ")) + 1)
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1,
+                                      [None, pa.py_buffer(self.starts), pa.py_buffer(self.text)]).dictionary_encode()
+        self.different = [w[:-1] for w in words.dictionary.to_pylist()]
+        self.ids = words.indices.to_numpy().astype(np.int64)
+        self.is_break = self.ids == self.different.index(BREAK)
         seed = zlib.crc32(lang.encode())
         self.hashes = np.array([zlib.crc32(w, seed) for w in self.different], np.int64)[self.ids]
         # What begins in the words shared with the next chunk counts there.
-        sizes = np.array([c.count(b" ") + 2 for c in chunks["chunk"]])
-        self.weights = np.repeat(chunks["n"].to_numpy(), sizes)
-        ends = np.cumsum(sizes)[~chunks["last"].to_numpy()] - 1
+        ends = np.searchsorted(self.starts, np.cumsum(chunks["chunk"].str.len().to_numpy() + len(b" \n ")))
+        self.weights = np.repeat(chunks["n"].to_numpy(), np.diff(ends, prepend=0))
+        ends = ends[~chunks["last"].to_numpy()] - 1
         for k in range(1, OVERLAP + 1):
             self.weights[ends - k] = 0
 
@@ -127,11 +131,15 @@ def _counted(dictionary: DataFrame, count, schema: str, size: int) -> DataFrame:
     return dictionary.mapInPandas(rows, schema)
 
 
-def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different keys, the first place of each, and the sum of its weights."""
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1))
-    return keys[order[first]], order[first], np.add.reduceat(weights[order], first) if len(first) else weights
+def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys and the sum of each one's weights."""
+    codes, different = pd.factorize(keys)
+    return different, _weighed(codes, weights, len(different))
+
+
+def _weighed(codes: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """The sum of weights of each code from 0 to ``n`` - 1; exact up to 2 ** 53."""
+    return np.bincount(codes, weights, n).astype(np.int64)
 
 
 def bit_map(hashes: DataFrame) -> np.ndarray:
@@ -157,8 +165,7 @@ def count_phrases(dictionary: DataFrame, least: int, size: int) -> tuple[DataFra
     """(lang, phrase, words, f) of phrases with ``least`` occurrences or more, single words too, and (lang, n)."""
 
     def single(lang: str, text: Words) -> pd.DataFrame:
-        f = np.zeros(len(text.different), np.int64)
-        np.add.at(f, text.ids, np.where(text.is_break, 0, text.weights))
+        f = _weighed(text.ids, np.where(text.is_break, 0, text.weights), len(text.different))
         return pd.DataFrame({"lang": lang, "phrase": [w.decode() for w in text.different], "f": f})[f > 0]
 
     words = stored(_counted(dictionary, single, "lang string, phrase string, f long", size)
@@ -168,7 +175,7 @@ def count_phrases(dictionary: DataFrame, least: int, size: int) -> tuple[DataFra
 
     def pairs(lang: str, text: Words) -> pd.DataFrame:
         at = text.places(2, known)
-        keys, _, n = _sums(text.hashes[at] * STEP + text.hashes[at + 1], text.weights[at])
+        keys, n = _sums(text.hashes[at] * STEP + text.hashes[at + 1], text.weights[at])
         return pd.DataFrame({"hash": keys, "n": n})
 
     known.append(bit_map(stored(_counted(dictionary, pairs, "hash long, n long", size).groupBy("hash")
@@ -181,12 +188,14 @@ def count_phrases(dictionary: DataFrame, least: int, size: int) -> tuple[DataFra
                 at = text.places(n, known)
                 same = text.ids[at]
                 for k in range(1, n):
-                    _, first, same = np.unique(same * len(text.different) + text.ids[at + k], return_index=True, return_inverse=True)
-                f = np.zeros(len(first), np.int64)
-                np.add.at(f, same, text.weights[at])
-                rows += [(lang, b" ".join(text.words[i:i + n]).decode(), n, m)
-                         for i, m in zip(at[first].tolist(), f.tolist(), strict=True)]
-            return pd.DataFrame(rows, columns=["lang", "phrase", "words", "f"])
+                    same, different = pd.factorize(same * len(text.different) + text.ids[at + k])
+                # Codes are given in order of appearance.
+                first = np.flatnonzero(np.diff(np.maximum.accumulate(same), prepend=-1))
+                f = _weighed(same, text.weights[at], len(different))
+                begins, ends = text.starts[at[first]].tolist(), (text.starts[at[first] + n] - 1).tolist()
+                rows.append(pd.DataFrame({"lang": lang, "phrase": [text.text[i:j].decode() for i, j in zip(begins, ends, strict=True)],
+                                          "words": n, "f": f}))
+            return pd.concat(rows)
 
         return stored(_counted(dictionary, found, "lang string, phrase string, words int, f long", size)
                       .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least), "phrase-counts")
