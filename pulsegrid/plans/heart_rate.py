@@ -75,16 +75,20 @@ ENOUGH = 20  # of them with a heart rate
 def resting_heart_rates(readings: DataFrame) -> DataFrame:
     """The lowest mean over WINDOW minutes in a row that ends on each user's day.
 
-    Windows are taken inside each (user, day), so that no task holds a user's whole
-    history. The last minutes of a day go to the next day as well, where windows reach
-    back over midnight.
+    Readings are put in order inside each user's minute, where exact copies follow one
+    another, so that no task holds all its readings in a hash table. Windows are taken
+    inside each (user, day), so that no task holds a user's whole history. The last minutes
+    of a day go to the next day as well, where windows reach back over midnight.
     """
-    minutes = (readings.distinct().groupBy("id", minute_key("ts").alias("minute")).agg(F.avg("value").alias("heart_rate"))
-               .withColumn("at", F.hour("minute") * 60 + F.minute("minute")).withColumn("day", F.to_date("minute")))
-    lead_in = (minutes.where(F.col("at") > 1440 - WINDOW)
-               .withColumn("at", F.col("at") - 1440).withColumn("day", F.date_add("day", 1)))
+    reading = F.struct("ts", "value")
+    before = F.lag(reading).over(Window.partitionBy("id", "minute").orderBy("ts", "value"))
+    at, day = F.hour("minute") * 60 + F.minute("minute"), F.to_date("minute")
+    own, next_ = F.struct(at.alias("at"), day.alias("day")), F.struct((at - 1440).alias("at"), F.date_add(day, 1).alias("day"))
+    minutes = (readings.withColumn("minute", minute_key("ts")).withColumn("copy", reading.eqNullSafe(before)).where("not copy")
+               .groupBy("id", "minute").agg(F.avg("value").alias("heart_rate"))
+               .select("id", "minute", "heart_rate", F.inline(F.when(at > 1440 - WINDOW, F.array(own, next_)).otherwise(F.array(own)))))
     window = Window.partitionBy("id", "day").orderBy("at").rangeBetween(1 - WINDOW, 0)
-    means = (minutes.union(lead_in).withColumn("mean", F.avg("heart_rate").over(window))
+    means = (minutes.withColumn("mean", F.avg("heart_rate").over(window))
              .withColumn("n", F.count("*").over(window)).where((F.col("at") >= 0) & (F.col("n") >= ENOUGH)))
     return (means.groupBy("id", "day").agg(F.min(F.struct("mean", "minute")).alias("lowest"))
             .select("id", "day", F.col("lowest.mean").alias("resting_heart_rate"), F.col("lowest.minute").alias("window_end")))

@@ -9,7 +9,7 @@ import io
 
 import pytest
 
-from pulsegrid.plans import daily, fits, ingest, minutes, reports, sketches, trends, weight
+from pulsegrid.plans import daily, fits, heart_rate, ingest, minutes, reports, sketches, trends, weight
 from pulsegrid.plans.weight import enrich_weight_log, weigh_in_intervals_of
 from pulsegrid.sources import TableSource
 
@@ -103,3 +103,9 @@ def test_weight_sequence_has_no_unpartitioned_window(spark, small_dir):
     for df in (enrich_weight_log(log), weigh_in_intervals_of(log)):
         plan = plan_of(df)
         assert "SinglePartition" not in plan and "Window" in plan
+
+
+def test_resting_heart_rate_reads_once_and_hashes_no_readings(spark, small_dir):
+    tree = tree_of(plan_of(heart_rate.resting_heart_rate_per_day(spark, small_dir)))
+    assert tree.count("Scan parquet") == 1
+    assert "HashAggregate" not in tree.rsplit("Exchange", 1)[1]
