@@ -28,7 +28,8 @@ from pulsegrid.plans.weight import ENRICHED_COLUMNS, enrich_weight_log
 from pulsegrid.schemas import MINUTE_TABLE, STORED_WEIGHT_LOG
 from pulsegrid.session import new_run_dir
 from pulsegrid.sources import TableSource
-from pulsegrid.sources.sinks import path_exists, write_batch
+from pulsegrid.sources.sinks import path_exists, write_batch, write_table
+from pulsegrid.sources.tables import load_table
 from pulsegrid.sources.versions import current_rows, write_version
 
 # The stored corrected minute table, with its partition column.
@@ -41,29 +42,44 @@ USER_BUCKETS = 32
 
 # ---------------------------------------------------------------- minute table by day
 
+# The feeds of the minute merge, in its order, with their time columns.
+FEEDS = {"minute_calories": "activity_minute", "minute_intensities": "activity_minute", "minute_mets": "activity_minute",
+         "minute_steps": "activity_minute", "minute_sleep": "ts", "heart_rate_seconds": "ts"}
+
+
 def _on_day(df: DataFrame, time_col: str, day: datetime.date) -> DataFrame:
     start = F.lit(day.isoformat()).cast("timestamp_ntz")
     end = F.lit((day + datetime.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     return df.where((F.col(time_col) >= start) & (F.col(time_col) < end))
 
 
+def store_feeds_by_day(spark: SparkSession, tables_dir: str, by_day: str) -> dict[str, DataFrame]:
+    """Store the six feeds with a folder for each calendar day, named by the column ``day``.
+
+    A build of many days then reads each reading twice, not once for every day. The minutes
+    of the hour spread a day over several tasks and files.
+    """
+    stored = {}
+    for name, time_col in FEEDS.items():
+        rows = load_table(spark, tables_dir, name).withColumn("day", F.to_date(time_col))
+        stored[name] = write_table(rows.repartition("day", F.minute(time_col)), f"{by_day}/{name}", ["day"])
+    return stored
+
+
 def build_minute_day(spark: SparkSession, tables_dir: str, day: datetime.date,
-                     table_path: str) -> None:
+                     table_path: str, by_day: dict[str, DataFrame] | None = None) -> None:
     """Merge one calendar day's calorie minutes with that day's readings and
     replace that day's partition of the stored minute table.
 
     The 12-hour key keeps the date, so a day's rows depend only on readings
-    of the same day; the time-range filters reach the Parquet scans.
+    of the same day; the time-range filters reach the Parquet scans. With the feeds
+    of :func:`store_feeds_by_day`, only the day's folders are read.
     """
-    src = TableSource(spark, tables_dir)
-    merged = merge_minutes_reference(
-        _on_day(src.minute_calories, "activity_minute", day),
-        _on_day(src.minute_intensities, "activity_minute", day),
-        _on_day(src.minute_mets, "activity_minute", day),
-        _on_day(src.minute_steps, "activity_minute", day),
-        _on_day(src.minute_sleep, "ts", day),
-        _on_day(src.heart_rate_seconds, "ts", day))
-    (merged.withColumn("day", F.lit(day.isoformat()).cast("date"))
+    if by_day:
+        feeds = [by_day[name].where(F.col("day") == F.lit(day)).drop("day") for name in FEEDS]
+    else:
+        feeds = [_on_day(load_table(spark, tables_dir, name), time_col, day) for name, time_col in FEEDS.items()]
+    (merge_minutes_reference(*feeds).withColumn("day", F.lit(day.isoformat()).cast("date"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path))
 
@@ -80,8 +96,9 @@ def all_minute_data_daily_increment(spark: SparkSession, tables_dir: str,
                                     output_dir: str | None = None) -> DataFrame:
     """Build the merged minute table with one run per calendar day."""
     table = f"{output_dir or new_run_dir(spark, 'all_minute_data_daily')}/table"
+    by_day = store_feeds_by_day(spark, tables_dir, new_run_dir(spark, "feeds-by-day"))
     for day in calorie_days(spark, tables_dir):
-        build_minute_day(spark, tables_dir, day, table)
+        build_minute_day(spark, tables_dir, day, table, by_day)
     return spark.read.schema(MINUTES_BY_DAY).parquet(table) if path_exists(spark, table) else (
         spark.createDataFrame([], MINUTES_BY_DAY))
 

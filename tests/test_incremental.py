@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from pulsegrid.plans import incremental, reference_sql, suite
 from pulsegrid.schemas import STORED_WEIGHT_LOG
 from pulsegrid.sources import TableSource
 from pulsegrid.sources.sinks import newest_rows, write_batch, write_table
+from pulsegrid.sources.tables import load_table
 from pulsegrid.sources.versions import current_rows, write_version
 from pulsegrid.streaming import exports, minutes as stream_minutes, sleep, weight as stream_weight
 from tests.compare import assert_matches_sql, assert_same_rows, duck_rows
@@ -92,6 +94,19 @@ def test_daily_runs_in_any_order_and_repeated(spark, small_dir):
                        small_dir, "daily increment")
 
 
+def test_a_build_of_all_days_reads_each_feed_once(spark, small_dir, monkeypatch):
+    read = Counter()
+
+    def counted(spark, tables_dir, name):
+        read[name] += 1
+        return load_table(spark, tables_dir, name)
+
+    monkeypatch.setattr(incremental, "load_table", counted)
+    result = incremental.all_minute_data_daily_increment(spark, small_dir)
+    assert len(read) == 6 and set(read.values()) == {1}
+    assert_matches_sql(result, reference_sql("all_minute_data_daily_increment"), small_dir, "daily build")
+
+
 def test_rerun_of_one_day_replaces_only_that_day(spark, small_dir):
     table = os.path.join(tempfile.mkdtemp(prefix="pulsegrid-day-"), "table")
     days = incremental.calorie_days(spark, small_dir)
