@@ -195,7 +195,8 @@ def count_phrases(dictionary: DataFrame, least: int, size: int) -> tuple[DataFra
                 begins, ends = text.starts[at[first]].tolist(), (text.starts[at[first] + n] - 1).tolist()
                 rows.append(pd.DataFrame({"lang": lang, "phrase": [text.text[i:j].decode() for i, j in zip(begins, ends, strict=True)],
                                           "words": n, "f": f}))
-            return pd.concat(rows)
+            # A column without any phrase would count as numbers.
+            return pd.concat(rows).astype({"phrase": object})
 
         return stored(_counted(dictionary, found, "lang string, phrase string, words int, f long", size)
                       .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least), "phrase-counts")

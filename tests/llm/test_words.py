@@ -143,6 +143,11 @@ def test_collocations_equal_a_count_of_all_phrases(spark, size):
     assert collocation.collocations(documents(spark, [])).isEmpty()
 
 
+def test_collocations_of_texts_without_longer_phrases(spark):
+    got = collocation.collocations(documents(spark, ["new york. city", "city"] * 2), least=2).collect()
+    assert list(map(tuple, got)) == [("en", 1, "new york", 2, 2, 2, 8, 4000)]
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     row = spark.createDataFrame([(10 ** 13 + 7, 3 * 10 ** 13 + 1, 10 ** 9 + 9, 10 ** 10 + 1)], "a long, n long, l long, r long")
     got = row.select(collocation.score("a", "n", "l", "r")).first()[0]
