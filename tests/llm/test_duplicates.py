@@ -182,3 +182,16 @@ def test_recall_of_exact_and_edited_passages_among_common_lines(spark):
     rows = passages.shared_passages(documents(spark, texts)).collect()
     found = {(r["doc_id"] - 300, r["other_id"] - 300) for r in rows}
     assert found <= want and len(found) >= 0.9 * len(want)
+
+
+@pytest.mark.parametrize("few", [16, 0])
+def test_no_passage_is_lost_behind_documents_with_the_same_line(spark, monkeypatch, few):
+    """Each passage of 50 words has 40 in common with 18 other documents."""
+    monkeypatch.setattr(passages, "FEW", few)
+    rng = random.Random(11)
+    texts = []
+    for line in [words(rng, 40) for _ in range(8)]:
+        shared = [words(rng, 10).split() for _ in range(10)]
+        texts += [f"{words(rng, 60)} {' '.join(p[:5])} {line} {' '.join(p[5:])} {words(rng, 60)}" for p in shared for _ in range(2)]
+    rows = passages.shared_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in rows} == {(i, i ^ 1) for i in range(len(texts))}
