@@ -195,3 +195,14 @@ def test_no_passage_is_lost_behind_documents_with_the_same_line(spark, monkeypat
         texts += [f"{words(rng, 60)} {' '.join(p[:5])} {line} {' '.join(p[5:])} {words(rng, 60)}" for p in shared for _ in range(2)]
     rows = passages.shared_passages(documents(spark, texts)).collect()
     assert {(r["doc_id"], r["other_id"]) for r in rows} == {(i, i ^ 1) for i in range(len(texts))}
+
+
+def test_copies_behind_a_document_with_the_same_line_are_not_paired(spark, monkeypatch):
+    verified, links = passages.verified, []
+    monkeypatch.setattr(passages, "verified", lambda found, *rest: links.append(found.count()) or verified(found, *rest))
+    rng = random.Random(12)
+    line = words(rng, 40)
+    texts = [f"{words(rng, 60)} {line} {words(rng, 60)}"] + 40 * [f"{words(rng, 60)} {line} {words(rng, 60)}"]
+    rows = passages.shared_passages(documents(spark, texts)).collect()
+    assert {r["doc_id"] for r in rows if r["other_id"] == 1} == set(range(2, 41))
+    assert links[1] <= 10 * len(texts)
