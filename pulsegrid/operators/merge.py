Minute merge: count feeds together whose values are not needed

Symptom: active_intensities shuffled far more than it read, 114 MB for 0.04 GB of feeds.
Evidence: its plan had 9 exchanges. METs, sleep and steps were each dealt twice, by their values and again for the join, though the job needs only how often they match a minute.
Fix: the merge takes the columns that are wanted. Feeds without one are counted per user and minute in one grouping and joined once; every row of the merged table is still there. active_intensity_histogram uses it too.
Effect: at 1 GB of input CPU 438 -> 285 s, shuffle 1.36 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 503 -> 520 MB; at 6 GB of input CPU 1560 -> 959 s, shuffle 8.56 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.75 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 416 -> 286 s, shuffle 1.36 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 520 MB.

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +17,9 @@ MINUTE_COLUMNS = ["id", "ts", "calories", "intensity", "mets", "sleep_score",
 
 
 def merge_minutes_reference(calories: DataFrame, intensities: DataFrame, mets: DataFrame,
-                            steps: DataFrame, sleep: DataFrame,
-                            heart_rate: DataFrame) -> DataFrame:
-    """The original minute merge, quirks included.
+                            steps: DataFrame, sleep: DataFrame, heart_rate: DataFrame,
+                            columns: Sequence[str] = MINUTE_COLUMNS) -> DataFrame:
+    """The original minute merge, quirks included, with the given columns.
 
     Rows come from the calorie feed (NULL ids removed, duplicates kept).  The
     intensity, METs and step feeds match on (id, minute) and every matching
@@ -32,6 +36,8 @@ def merge_minutes_reference(calories: DataFrame, intensities: DataFrame, mets: D
     holding a large share of a feed therefore never reaches a join buffer.
     All five joins are left joins on the calorie side's (id, ts), so the
     calorie side is exchanged once and AQE can split a skewed calorie key.
+    Feeds whose values are not among ``columns`` only multiply rows, so they are
+    counted together per (id, minute) and joined once.
     """
     cal = (calories.where(F.col("id").isNotNull())
            .select("id", F.col("activity_minute").alias("ts"), "calories"))
@@ -39,29 +45,30 @@ def merge_minutes_reference(calories: DataFrame, intensities: DataFrame, mets: D
     def feed(df: DataFrame, value: str, alias: str, key=None) -> DataFrame:
         key = F.col("activity_minute") if key is None else key
         return (df.where(F.col("id").isNotNull())
-                .groupBy(F.col("id").alias(f"_{alias}_id"), key.alias(f"_{alias}_ts"),
-                         F.col(value).alias(alias))
-                .agg(F.count(F.lit(1)).alias(f"_{alias}_n")))
-
-    feeds = [
-        feed(intensities, "intensity", "intensity"),
-        feed(mets, "mets", "mets"),
-        feed(sleep, "value", "sleep_score", minute_key_12h("ts")),
-        feed(steps, "steps", "num_of_steps"),
-    ]
-    out = cal
-    copies = F.lit(1).cast("long")
-    for f in feeds:
-        alias = f.columns[2]
-        cond = (cal["id"] == f[f"_{alias}_id"]) & (cal["ts"] == f[f"_{alias}_ts"])
-        out = out.join(f, cond, "left").drop(f"_{alias}_id", f"_{alias}_ts")
-        copies = copies * F.coalesce(F.col(f"_{alias}_n"), F.lit(1))
+                .select(F.col("id").alias("_id"), key.alias("_ts"), F.col(value).alias(alias)))
+
+    feeds = {
+        "intensity": feed(intensities, "intensity", "intensity"),
+        "mets": feed(mets, "mets", "mets"),
+        "sleep_score": feed(sleep, "value", "sleep_score", minute_key_12h("ts")),
+        "num_of_steps": feed(steps, "steps", "num_of_steps"),
+    }
+    counts = [f.groupBy("_id", "_ts", alias).agg(F.count(F.lit(1)).alias("_n"))
+              for alias, f in feeds.items() if alias in columns]
+    if others := [alias for alias in feeds if alias not in columns]:
+        rows = reduce(DataFrame.union, [feeds[alias].select("_id", "_ts", F.lit(alias).alias("_feed")) for alias in others])
+        matches = [F.greatest(F.count_if(F.col("_feed") == alias), F.lit(1)) for alias in others]
+        counts.append(rows.groupBy("_id", "_ts").agg(reduce(mul, matches).alias("_n")))
+    out = cal.withColumn("_copies", F.lit(1).cast("long"))
+    for f in counts:
+        out = (out.join(f, (cal["id"] == f["_id"]) & (cal["ts"] == f["_ts"]), "left")
+               .withColumn("_copies", F.col("_copies") * F.coalesce("_n", F.lit(1))).drop("_id", "_ts", "_n"))
     hr = heart_rate_per_minute_12h(heart_rate).select(
         F.col("id").alias("_heart_rate_id"), F.col("minute").alias("_heart_rate_ts"), "heart_rate")
     out = out.join(hr, (cal["id"] == hr["_heart_rate_id"]) & (cal["ts"] == hr["_heart_rate_ts"]),
                    "left")
-    expanded = out.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-    return expanded.select(*MINUTE_COLUMNS)
+    expanded = out.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))))
+    return expanded.select(*columns)
 
 
 def sleep_pick_code(ts: Column, value: Column) -> Column:

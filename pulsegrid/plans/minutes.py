@@ -3,12 +3,14 @@ diagnostics of what the original merge pools, multiplies or loses."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions import minute_key, minute_key_12h
 from pulsegrid.operators.downsample import heart_rate_per_minute_12h, heart_rate_per_minute_24h
-from pulsegrid.operators.merge import merge_minutes_corrected, merge_minutes_reference
+from pulsegrid.operators.merge import MINUTE_COLUMNS, merge_minutes_corrected, merge_minutes_reference
 from pulsegrid.schemas import MINUTE_TABLE
 from pulsegrid.session import new_run_dir
 from pulsegrid.sources import TableSource
@@ -27,9 +29,10 @@ def _feeds(spark: SparkSession, tables_dir: str, users: DataFrame | None) -> lis
     return feeds if users is None else [f.join(users, "id", "left_semi") for f in feeds]
 
 
-def minute_table(spark: SparkSession, tables_dir: str, users: DataFrame | None = None) -> DataFrame:
-    """The merged minute table with the original merge's semantics."""
-    return merge_minutes_reference(*_feeds(spark, tables_dir, users))
+def minute_table(spark: SparkSession, tables_dir: str, users: DataFrame | None = None,
+                 columns: Sequence[str] = MINUTE_COLUMNS) -> DataFrame:
+    """The merged minute table with the original merge's semantics: all its rows, in the given columns."""
+    return merge_minutes_reference(*_feeds(spark, tables_dir, users), columns=columns)
 
 
 def corrected_minute_table(spark: SparkSession, tables_dir: str,
@@ -78,12 +81,12 @@ def active_intensities_of(minutes: DataFrame) -> DataFrame:
 
 def active_intensities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intensity of every active minute of the merged table (histogram input)."""
-    return active_intensities_of(minute_table(spark, tables_dir))
+    return active_intensities_of(minute_table(spark, tables_dir, columns=["intensity"]))
 
 
 def active_intensity_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active minutes per intensity level and each level's share of them."""
-    counts = (active_intensities_of(minute_table(spark, tables_dir))
+    counts = (active_intensities_of(minute_table(spark, tables_dir, columns=["intensity"]))
               .groupBy("intensity").agg(F.count(F.lit(1)).alias("minutes")))
     # After the groupBy there is one row per level (a handful), so this
     # unpartitioned window only ever sees those few rows.

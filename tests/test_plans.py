@@ -98,6 +98,17 @@ def test_original_merge_keeps_calorie_partitioning(spark, small_dir):
     assert plan.count("Exchange") <= 10
 
 
+def test_feeds_that_only_multiply_rows_are_joined_at_once(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = tree_of(plan_of(minutes.active_intensities(spark, small_dir)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Calories once, intensities twice, METs, sleep and steps together once; heart rate changes no row.
+    assert plan.count("SortMergeJoin") == 2
+    assert plan.count("Exchange") == 4
+
+
 def test_weight_sequence_has_no_unpartitioned_window(spark, small_dir):
     log = TableSource(spark, small_dir).weight_log_info
     for df in (enrich_weight_log(log), weigh_in_intervals_of(log)):

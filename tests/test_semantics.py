@@ -72,6 +72,21 @@ def test_readings_without_calorie_minute_and_null_ids_are_lost(spark):
     assert [(r["ts"], r["num_of_steps"]) for r in rows.collect()] == [(D(2024, 1, 1, 5, 1), None)]
 
 
+def test_merged_minutes_keep_their_number_in_fewer_columns(spark):
+    at = D(2024, 1, 1, 2, 0)
+    # Repeated rows, several values in one minute, missing values and a missing user.
+    feeds = {"calories": [(U, at, 1.0), (U, at, 1.0), (None, at, 1.0), (U, D(2024, 1, 1, 2, 1), 1.0)],
+             "intensities": [(U, at, 2), (U, at, 2), (U, at, 0), (U, at, None)], "mets": [(U, at, 10), (U, at, 12), (U, at, 12)],
+             "steps": [(U, at, None), (U, at, 5)], "sleep": [(U, at, 1), (U, D(2024, 1, 1, 2, 0, 30), None), (U, at, 1)]}
+    frames = [frame(spark, name, feeds.get(feed, [])) for feed, name in [
+        ("calories", "minute_calories"), ("intensities", "minute_intensities"), ("mets", "minute_mets"),
+        ("steps", "minute_steps"), ("sleep", "minute_sleep"), ("heart", "heart_rate_seconds")]]
+    for columns in (["intensity"], ["ts", "sleep_score"], ["id"]):
+        few, whole = merge_minutes_reference(*frames, columns=columns), merge_minutes_reference(*frames).select(columns)
+        assert few.columns == columns and few.count() == whole.count() == 2 * 4 * 3 * 2 * 3 + 1
+        assert few.exceptAll(whole).isEmpty()
+
+
 def _report(spark, weigh_ins, daily=(), minutes=None, corrected=False):
     log = frame(spark, "weight_log_info", list(weigh_ins))
     minutes = minutes if minutes is not None else spark.createDataFrame(
